@@ -44,13 +44,15 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     them. It is an error for it to be unset: a machine-local folder does not survive the loss of
     an executor on a cluster.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        conf_dir = spark.sparkContext.getCheckpointDir()
-    if not conf_dir:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    spark.sparkContext.setCheckpointDir(conf_dir)
-    return conf_dir.rstrip("/")
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if not current:
+        conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
+        if not conf_dir:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        sc.setCheckpointDir(conf_dir)
+        current = sc.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
