@@ -24,8 +24,6 @@ from staylens.operators.records import HOTEL_FIELD_COUNT, WEATHER_FIELD_COUNT
 
 QUARANTINE_COLUMNS = ["source", "partition", "offset", "record", "reason"]
 
-# Relative standard deviation of the distinct-count sketch; 5% error is five of them.
-DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch; its rank error is at most stays / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -250,11 +248,25 @@ def partition_conflicts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def distinct_guests(typed_with_user: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per hotel: exact booking count and an estimate of distinct ``user_id`` texts."""
-    return typed_with_user.groupBy("hotel_id").agg(
-        F.count(F.lit(1)).alias("bookings"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("guests"),
+def distinct_guests(typed_with_user: DataFrame, sketch_rsd: float | None = None) -> DataFrame:
+    """Per hotel: exact booking count and the number of distinct ``user_id`` texts (nulls ignored).
+
+    By default the count is exact, in two aggregations: first per (hotel, user), then per hotel.
+    Both are partially aggregated before their shuffle, and the first spreads a hotel with very
+    many guests over all reducers. Hotels grow with the data and each holds few bookings, so this
+    moves less than a distinct-count sketch per hotel and task would (a dense sketch is kilobytes
+    even for three guests). With ``sketch_rsd`` the count is instead estimated with a
+    HyperLogLog++ sketch of that relative standard deviation, in one aggregation.
+    """
+    if sketch_rsd is not None:
+        return typed_with_user.groupBy("hotel_id").agg(
+            F.count(F.lit(1)).alias("bookings"),
+            F.approx_count_distinct("user_id", sketch_rsd).cast("double").alias("guests"),
+        )
+    pairs = typed_with_user.groupBy("hotel_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("hotel_id").agg(
+        F.sum("n").cast("bigint").alias("bookings"),
+        F.count("user_id").cast("double").alias("guests"),
     )
 
 
