@@ -27,21 +27,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same, capturing the day part whole.
+_LENIENT_DAY_PART = r"^[ \t]*([0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2})(?:[^0-9]|$)"
+
+
 def lenient_date(text: Column | str) -> Column:
     """The date a day text names when read leniently, or null.
 
     The date is 1 January of year y, plus m - 1 months, plus d - 1 days. The year must be at
-    least 1.
+    least 1. One regular expression captures ``y-m-d``; text that does not match gives an empty
+    capture, which has no year and so no date.
     """
-    c = _col(text)
-    y = F.regexp_extract(c, LENIENT_DATE_PATTERN, 1).try_cast("int")
-    m = F.regexp_extract(c, LENIENT_DATE_PATTERN, 2).try_cast("int")
-    d = F.regexp_extract(c, LENIENT_DATE_PATTERN, 3).try_cast("int")
-    first_of_year = F.make_date(y, F.lit(1), F.lit(1))
-    return F.when(
-        c.rlike(LENIENT_DATE_PATTERN) & (y >= 1),
-        F.date_add(F.add_months(first_of_year, m - 1), d - 1),
-    )
+    parts = F.split(F.regexp_extract(_col(text), _LENIENT_DAY_PART, 1), "-")
+    y = F.nullif(F.get(parts, 0).try_cast("int"), F.lit(0))
+    m = F.get(parts, 1).try_cast("int")
+    d = F.get(parts, 2).try_cast("int")
+    return F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), m - 1), d - 1)
 
 
 def is_canonical_date(text: Column | str) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # with an optional fraction and exponent, or NaN, or Infinity.
 NUMBER_PATTERN = r"^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)\s*$"
 
-# An id: an optional sign and ASCII digits, with nothing around them.
-ID_PATTERN = r"^[+-]?[0-9]+$"
+# An id: an optional sign and ASCII digits, with nothing around them (not even a final line break).
+ID_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A leniently read integer: white space around an optional sign and digits, optionally followed
 # by a '.' and more digits that are dropped.
@@ -59,10 +59,13 @@ def is_number(text: Column | str) -> Column:
     return F.coalesce(_col(text).rlike(NUMBER_PATTERN), F.lit(False))
 
 
+# The same, capturing the number without its surrounding white space.
+_NUMBER_CORE = r"^\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity))\s*$"
+
+
 def to_number(text: Column | str) -> Column:
-    """The text as a double when it is a number, else null."""
-    c = _col(text)
-    return F.when(is_number(c), F.regexp_replace(c, r"^\s+|\s+$", "").try_cast("double"))
+    """The text as a double when it is a number, else null (one regular expression, then a cast)."""
+    return F.regexp_extract(_col(text), _NUMBER_CORE, 1).try_cast("double")
 
 
 def is_id(text: Column | str) -> Column:

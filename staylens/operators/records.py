@@ -67,45 +67,44 @@ def split_fields(messages: DataFrame, n: int = HOTEL_FIELD_COUNT) -> DataFrame:
     return messages.select("partition", "offset", split_exact(line, n).alias("fields"))
 
 
-def _hotel_parts(line: Column) -> dict[str, Column]:
-    """Expressions that parse and repair one hotel line."""
-    fields = split_exact(line, HOTEL_FIELD_COUNT)
-    tokens = comma_tokens(line)
-
-    def field(i: int) -> Column:  # 1-based, as the line is documented
-        return F.get(fields, i - 1)
-
-    def from_right(k: int) -> Column:
-        return F.try_element_at(tokens, F.lit(-k))
-
-    in_place = is_number(field(6)) & is_number(field(7))
-    from_right_ok = is_number(from_right(3)) & is_number(from_right(2))
-    accepted = (
-        line.isNotNull()
-        & (line != F.lit(""))
-        & fields.isNotNull()
-        & is_id(field(1))
-        & (in_place | from_right_ok)
+def _hotel_columns(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Hotel messages with their line, fields, tokens and parse flags as columns.
+
+    Each intermediate is its own column of a separate projection. Catalyst does not inline an
+    expensive expression into a projection that references it many times, so the line is split
+    once per row rather than once per output column.
+    """
+    lines = messages.select(
+        "partition", "offset", *keep, second_line(decode_utf8("value")).alias("_line")
     )
-    return {
-        "fields": fields,
-        "in_place": in_place,
-        "from_right_ok": from_right_ok,
-        "accepted": F.coalesce(accepted, F.lit(False)),
-        "hotel_id": to_id(field(1)),
-        "name": field(2),
-        "country": field(3),
-        "city": field(4),
-        "address": F.when(in_place, field(5)).otherwise(F.concat(field(5), from_right(4))),
-        "longitude": F.when(in_place, to_number(field(6))).otherwise(to_number(from_right(3))),
-        "latitude": F.when(in_place, to_number(field(7))).otherwise(to_number(from_right(2))),
-        "geoHash": F.when(in_place, field(8)).otherwise(from_right(1)),
-        "repaired_address": F.concat(field(5), from_right(4)),
-        "repaired_longitude": to_number(from_right(3)),
-        "repaired_latitude": to_number(from_right(2)),
-        "repaired_geoHash": from_right(1),
-        "extra_commas": (count_char(line, ",") - F.lit(HOTEL_FIELD_COUNT - 1)).cast("int"),
-    }
+    split = lines.select(
+        "*",
+        split_exact("_line", HOTEL_FIELD_COUNT).alias("_f"),
+        comma_tokens("_line").alias("_t"),
+    )
+    f = F.col("_f")
+    t = F.col("_t")
+    flags = split.select(
+        "*",
+        (is_number(F.get(f, 5)) & is_number(F.get(f, 6))).alias("_in_place"),
+        (
+            is_number(F.try_element_at(t, F.lit(-3))) & is_number(F.try_element_at(t, F.lit(-2)))
+        ).alias("_right_ok"),
+        is_id(F.get(f, 0)).alias("_id_ok"),
+    )
+    ok = F.coalesce(
+        F.col("_line").isNotNull()
+        & (F.col("_line") != F.lit(""))
+        & f.isNotNull()
+        & F.col("_id_ok")
+        & (F.col("_in_place") | F.col("_right_ok")),
+        F.lit(False),
+    )
+    return flags.withColumn("_ok", ok)
+
+
+def _from_right(k: int) -> Column:
+    return F.try_element_at(F.col("_t"), F.lit(-k))
 
 
 def parse_hotels(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -118,18 +117,29 @@ def parse_hotels(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     commas, its id is not a 64-bit integer, or no coordinates can be read. Rejected rows keep only
     ``partition``, ``offset``, ``rejected`` and the ``keep`` columns.
     """
-    line = second_line(decode_utf8("value"))
-    p = _hotel_parts(line)
-    ok = p["accepted"]
-    cols = [F.col(c) for c in ("partition", "offset", *keep)]
-    for name in HOTEL_COLUMNS:
-        cols.append(F.when(ok, p[name]).alias(name))
-    cols += [
-        F.when(ok, ~p["in_place"]).alias("repaired"),
-        F.when(ok, p["extra_commas"]).alias("extra_commas"),
+    df = _hotel_columns(messages, keep)
+    f, ok, in_place = F.col("_f"), F.col("_ok"), F.col("_in_place")
+    values = {
+        "hotel_id": to_id(F.get(f, 0)),
+        "name": F.get(f, 1),
+        "country": F.get(f, 2),
+        "city": F.get(f, 3),
+        "address": F.when(in_place, F.get(f, 4)).otherwise(F.concat(F.get(f, 4), _from_right(4))),
+        "longitude": to_number(F.when(in_place, F.get(f, 5)).otherwise(_from_right(3))),
+        "latitude": to_number(F.when(in_place, F.get(f, 6)).otherwise(_from_right(2))),
+        "geoHash": F.when(in_place, F.get(f, 7)).otherwise(_from_right(1)),
+    }
+    return df.select(
+        "partition",
+        "offset",
+        *keep,
+        *[F.when(ok, v).alias(k) for k, v in values.items()],
+        F.when(ok, ~in_place).alias("repaired"),
+        F.when(ok, count_char("_line", ",") - F.lit(HOTEL_FIELD_COUNT - 1)).cast("int").alias(
+            "extra_commas"
+        ),
         (~ok).alias("rejected"),
-    ]
-    return messages.select(*cols)
+    )
 
 
 def repair_hotels(messages: DataFrame) -> DataFrame:
@@ -138,22 +148,20 @@ def repair_hotels(messages: DataFrame) -> DataFrame:
     Only lines with at least seven commas and a valid id are considered. ``ok`` is false when the
     tokens read from the right are no numbers either; longitude and latitude are then null.
     """
-    line = second_line(decode_utf8("value"))
-    p = _hotel_parts(line)
-    fields = p["fields"]
-    candidate = fields.isNotNull() & is_id(F.get(fields, 0)) & ~p["in_place"]
-    ok = p["from_right_ok"]
-    return messages.where(F.coalesce(candidate, F.lit(False))).select(
+    df = _hotel_columns(messages, ())
+    f, ok = F.col("_f"), F.col("_right_ok")
+    candidate = F.coalesce(f.isNotNull() & F.col("_id_ok") & ~F.col("_in_place"), F.lit(False))
+    return df.where(candidate).select(
         "partition",
         "offset",
-        p["hotel_id"].alias("hotel_id"),
-        p["name"].alias("name"),
-        p["country"].alias("country"),
-        p["city"].alias("city"),
-        p["repaired_address"].alias("address"),
-        F.when(ok, p["repaired_longitude"]).alias("longitude"),
-        F.when(ok, p["repaired_latitude"]).alias("latitude"),
-        p["repaired_geoHash"].alias("geoHash"),
+        to_id(F.get(f, 0)).alias("hotel_id"),
+        F.get(f, 1).alias("name"),
+        F.get(f, 2).alias("country"),
+        F.get(f, 3).alias("city"),
+        F.concat(F.get(f, 4), _from_right(4)).alias("address"),
+        F.when(ok, to_number(_from_right(3))).alias("longitude"),
+        F.when(ok, to_number(_from_right(2))).alias("latitude"),
+        _from_right(1).alias("geoHash"),
         ok.alias("ok"),
     )
 
@@ -165,17 +173,27 @@ def parse_weather(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     integer (a space makes it invalid) or its third field, everything after the second comma, is
     not a number. A header line, a fourth field or an empty temperature therefore reject it.
     """
-    fields = split_exact(decode_utf8("value"), WEATHER_FIELD_COUNT)
-    ok = F.coalesce(
-        fields.isNotNull() & is_id(F.get(fields, 0)) & is_number(F.get(fields, 2)), F.lit(False)
+    split = messages.select(
+        "partition",
+        "offset",
+        *keep,
+        split_exact(decode_utf8("value"), WEATHER_FIELD_COUNT).alias("_f"),
+    )
+    f = F.col("_f")
+    typed = split.select(
+        "*",
+        to_id(F.get(f, 0)).alias("_id"),
+        to_number(F.get(f, 2)).alias("_tmp"),
+        (f.isNotNull() & is_id(F.get(f, 0)) & is_number(F.get(f, 2))).alias("_ok"),
     )
-    return messages.select(
+    ok = F.coalesce(F.col("_ok"), F.lit(False))
+    return typed.select(
         "partition",
         "offset",
         *keep,
-        F.when(ok, to_id(F.get(fields, 0))).alias("hotel_id"),
-        F.when(ok, F.get(fields, 1)).alias("wthr_date"),
-        F.when(ok, to_number(F.get(fields, 2))).alias("avg_tmp"),
+        F.when(ok, F.col("_id")).alias("hotel_id"),
+        F.when(ok, F.get(f, 1)).alias("wthr_date"),
+        F.when(ok, F.col("_tmp")).alias("avg_tmp"),
         (~ok).alias("rejected"),
     )
 

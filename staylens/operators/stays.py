@@ -24,12 +24,24 @@ def stay_length(bookings: DataFrame) -> DataFrame:
     )
 
 
+def with_stay_type(df: DataFrame, check_in: str = "srch_ci", check_out: str = "srch_co") -> DataFrame:
+    """Add the ``stay_type`` of each row.
+
+    The nights are a column of their own projection first: the class is a chain of comparisons
+    on them, and Catalyst keeps an expensive column that is referenced several times computed
+    once instead of inlining it into every comparison.
+    """
+    return (
+        df.withColumn("_nights", stay_nights(check_in, check_out))
+        .withColumn("stay_type", stay_type("_nights"))
+        .drop("_nights")
+    )
+
+
 def classify_stays(bookings: DataFrame) -> DataFrame:
     """Stay class id and label of every booking row."""
-    t = stay_type(stay_nights("srch_ci", "srch_co"))
-    return bookings.select(
-        "id", "srch_ci", "srch_co", t.alias("stay_type"), stay_label(t).alias("label")
-    )
+    typed = with_stay_type(bookings.select("id", "srch_ci", "srch_co"))
+    return typed.select("id", "srch_ci", "srch_co", "stay_type", stay_label("stay_type").alias("label"))
 
 
 def typed_bookings(bookings: DataFrame) -> DataFrame:
@@ -62,13 +74,13 @@ def mark_stays(typed: DataFrame, weather: DataFrame) -> DataFrame:
     last-write-wins table.
     """
     warm = filter_warm_checkins(weather)
-    joined = join_checkin_weather(typed, warm)
+    joined = with_stay_type(join_checkin_weather(typed, warm))
     return joined.select(
         "id",
         "hotel_id",
         F.col("srch_ci").alias("checkIn"),
         F.col("srch_co").alias("checkOut"),
         "avg_tmp",
-        stay_type(stay_nights("srch_ci", "srch_co")).alias("stay_type"),
+        "stay_type",
         F.col("srch_children_cnt").alias("cnt_child"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import batch_timestamp, lenient_date
-from staylens.functions.stays import STAY_LABELS, stay_label, stay_nights, stay_type
+from staylens.functions.stays import STAY_LABELS, stay_label
 from staylens.operators import latest, report, stays
 from staylens.plans.parsing import year_bookings
 from staylens.sources.tables import read_bookings, read_hotel_topic, read_weather_topic
@@ -151,10 +151,9 @@ def hotel_stay_report_all_years(
 
 def stay_class_totals(spark: SparkSession, folder: str) -> DataFrame:
     """All typed bookings of each year counted by stay class, with and without children."""
-    typed = stays.typed_bookings(read_bookings(spark, folder))
-    t = stay_type(stay_nights("srch_ci", "srch_co"))
+    typed = stays.with_stay_type(stays.typed_bookings(read_bookings(spark, folder)))
     return (
-        typed.groupBy("year", t.alias("stay_type"))
+        typed.groupBy("year", "stay_type")
         .agg(
             F.count(F.lit(1)).alias("stays"),
             F.count_if(F.col("srch_children_cnt") > 0).alias("child_stays"),
