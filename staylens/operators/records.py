@@ -67,6 +67,18 @@ def split_fields(messages: DataFrame, n: int = HOTEL_FIELD_COUNT) -> DataFrame:
     return messages.select("partition", "offset", split_exact(line, n).alias("fields"))
 
 
+def evaluate_once(df: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    """Select ``columns``, computed exactly once per row, as a barrier to filter push-down.
+
+    Filters later in a plan (the accepted-row filter, a join's inferred not-null keys) are
+    otherwise pushed below the parsing projections down to the scan, and Catalyst substitutes
+    the whole parse -- splits and regular expressions -- into each filter condition, so a row
+    would be parsed several times. A filter on the output of a generator cannot move below it,
+    so the parsed row is produced by ``inline`` of a one-element array.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def _hotel_columns(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Hotel messages with their line, fields, tokens and parse flags as columns.
 
@@ -129,16 +141,19 @@ def parse_hotels(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "latitude": to_number(F.when(in_place, F.get(f, 6)).otherwise(_from_right(2))),
         "geoHash": F.when(in_place, F.get(f, 7)).otherwise(_from_right(1)),
     }
-    return df.select(
-        "partition",
-        "offset",
-        *keep,
-        *[F.when(ok, v).alias(k) for k, v in values.items()],
-        F.when(ok, ~in_place).alias("repaired"),
-        F.when(ok, count_char("_line", ",") - F.lit(HOTEL_FIELD_COUNT - 1)).cast("int").alias(
-            "extra_commas"
-        ),
-        (~ok).alias("rejected"),
+    return evaluate_once(
+        df,
+        [
+            F.col("partition").alias("partition"),
+            F.col("offset").alias("offset"),
+            *[F.col(k).alias(k) for k in keep],
+            *[F.when(ok, v).alias(k) for k, v in values.items()],
+            F.when(ok, ~in_place).alias("repaired"),
+            F.when(ok, count_char("_line", ",") - F.lit(HOTEL_FIELD_COUNT - 1))
+            .cast("int")
+            .alias("extra_commas"),
+            (~ok).alias("rejected"),
+        ],
     )
 
 
@@ -187,14 +202,17 @@ def parse_weather(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         (f.isNotNull() & is_id(F.get(f, 0)) & is_number(F.get(f, 2))).alias("_ok"),
     )
     ok = F.coalesce(F.col("_ok"), F.lit(False))
-    return typed.select(
-        "partition",
-        "offset",
-        *keep,
-        F.when(ok, F.col("_id")).alias("hotel_id"),
-        F.when(ok, F.get(f, 1)).alias("wthr_date"),
-        F.when(ok, F.col("_tmp")).alias("avg_tmp"),
-        (~ok).alias("rejected"),
+    return evaluate_once(
+        typed,
+        [
+            F.col("partition").alias("partition"),
+            F.col("offset").alias("offset"),
+            *[F.col(k).alias(k) for k in keep],
+            F.when(ok, F.col("_id")).alias("hotel_id"),
+            F.when(ok, F.get(f, 1)).alias("wthr_date"),
+            F.when(ok, F.col("_tmp")).alias("avg_tmp"),
+            (~ok).alias("rejected"),
+        ],
     )
 
 
@@ -209,16 +227,24 @@ def cast_bookings(bookings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     id_ = lenient_integer("id", "bigint")
     hotel = lenient_integer("hotel_id", "bigint")
     children = lenient_integer("srch_children_cnt", "int")
-    return bookings.select(
+    typed = bookings.select(
         id_.alias("id"),
         hotel.alias("hotel_id"),
         F.col("srch_ci"),
         F.col("srch_co"),
         children.alias("srch_children_cnt"),
         F.col("year").cast("int").alias("year"),
-        (id_.isNull() | hotel.isNull() | children.isNull()).alias("rejected"),
         *keep,
     )
+    return evaluate_once(
+        typed,
+        [
+            *[F.col(c).alias(c) for c in BOOKING_TYPED_COLUMNS],
+            (F.col("id").isNull() | F.col("hotel_id").isNull() | F.col("srch_children_cnt").isNull())
+            .alias("rejected"),
+            *[F.col(k).alias(k) for k in keep],
+        ],
+    )
 
 
 def accepted(df: DataFrame) -> DataFrame:
