@@ -61,3 +61,40 @@ def latest_weather(weather_messages: DataFrame, with_position: bool = False) ->
     return latest_per_key(
         parsed, ["hotel_id", "wthr_date"], WEATHER_COLUMNS[2:], keep_order=with_position
     )
+
+
+def keyed_messages(parsed: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key over all parsed messages: how many there are and the latest one.
+
+    Rejected messages have null keys, so they all fall in one null-key group; partial aggregation
+    still keeps one row per key per task, however many messages are rejected. The result holds
+    everything the run counts and the last-write-wins table need, so both can be derived from
+    it after the input has been read once.
+    """
+    latest = F.max(F.struct(*[F.col(c) for c in (*ORDER_COLUMNS, *values)])).alias("_latest")
+    return parsed.groupBy(*keys).agg(F.count(F.lit(1)).alias("messages"), latest)
+
+
+def latest_from_keyed(
+    keyed: DataFrame, keys: Sequence[str], values: Sequence[str], keep_order: bool = False
+) -> DataFrame:
+    """The last-write-wins table from :func:`keyed_messages`: the non-null keys and their latest values."""
+    out = [F.col(f"_latest.{c}").alias(c) for c in values]
+    if keep_order:
+        out += [F.col(f"_latest.{c}").alias(c) for c in ORDER_COLUMNS]
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return keyed.where(present).select(*keys, *out)
+
+
+def keyed_counts(keyed: DataFrame, key: str) -> DataFrame:
+    """One row: all messages, rejected messages (the null-key group), and the number of keys."""
+    rejected = F.col(key).isNull()
+    return keyed.agg(
+        F.sum("messages").cast("bigint").alias("messages"),
+        F.coalesce(F.sum(F.when(rejected, F.col("messages"))), F.lit(0)).cast("bigint").alias(
+            "rejected"
+        ),
+        F.count_if(~rejected).alias("keys"),
+    )

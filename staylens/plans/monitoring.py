@@ -53,39 +53,54 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def run_counts(
+def keyed_inputs(
     year_rows: DataFrame, hotel_messages: DataFrame, weather_messages: DataFrame
-) -> DataFrame:
-    """Row counts of every input and stage of a report run, as (metric, value) rows."""
-    booking_counts = records.cast_bookings(year_rows).agg(
-        F.count(F.lit(1)).alias("booking_rows"),
-        F.count_if("rejected").alias("bookings_rejected"),
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three inputs of a report run as compact per-key aggregates, rejected rows counted.
+
+    Booking rows of the year become counts per (hotel_id, check-in text); hotel messages one row
+    per hotel id and weather messages one row per hotel-day, each with its message count and
+    latest message. The run counts and the report can both be derived from them.
+    """
+    day_counts = report.booking_day_counts(records.cast_bookings(year_rows))
+    hotel_keyed = latest.keyed_messages(
+        records.parse_hotels(hotel_messages), ["hotel_id"], records.HOTEL_COLUMNS[1:]
+    )
+    weather_keyed = latest.keyed_messages(
+        records.parse_weather(weather_messages), ["hotel_id", "wthr_date"], ["avg_tmp"]
     )
-    hotel_counts = records.parse_hotels(hotel_messages).agg(
-        F.count(F.lit(1)).alias("hotel_messages"),
-        F.count_if("rejected").alias("hotel_messages_rejected"),
+    return day_counts, hotel_keyed, weather_keyed
+
+
+def keyed_run_counts(
+    day_counts: DataFrame, hotel_keyed: DataFrame, weather_keyed: DataFrame, counts: DataFrame
+) -> DataFrame:
+    """The run counts as (metric, value) rows, from the per-key aggregates and the report counts."""
+    bookings = day_counts.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("booking_rows"),
+        F.coalesce(F.sum("rejected_rows"), F.lit(0)).cast("bigint").alias("bookings_rejected"),
     )
-    hotels = latest.latest_hotels(hotel_messages).agg(F.count(F.lit(1)).alias("hotels"))
-    weather_counts = records.parse_weather(weather_messages).agg(
-        F.count(F.lit(1)).alias("weather_messages"),
-        F.count_if("rejected").alias("weather_messages_rejected"),
+    hotels = latest.keyed_counts(hotel_keyed, "hotel_id").select(
+        F.col("messages").alias("hotel_messages"),
+        F.col("rejected").alias("hotel_messages_rejected"),
+        F.col("keys").alias("hotels"),
     )
-    weather = latest.latest_weather(weather_messages)
-    weather_counts2 = weather.agg(
-        F.count_distinct("hotel_id").alias("weather_hotels"),
-        F.count(F.lit(1)).alias("weather_hotel_days"),
+    weather = latest.keyed_counts(weather_keyed, "hotel_id").select(
+        F.col("messages").alias("weather_messages"),
+        F.col("rejected").alias("weather_messages_rejected"),
+        F.col("keys").alias("weather_hotel_days"),
     )
-    counts = report.hotel_stay_counts(stays.typed_bookings(year_rows), weather).agg(
+    weather_hotels = weather_keyed.agg(F.count_distinct("hotel_id").alias("weather_hotels"))
+    stays_done = counts.agg(
         F.coalesce(F.sum("all_cnt"), F.lit(0)).alias("marked_stays"),
         F.count(F.lit(1)).alias("report_hotels"),
     )
     parts = [
-        (booking_counts, ["booking_rows", "bookings_rejected"]),
-        (hotel_counts, ["hotel_messages", "hotel_messages_rejected"]),
-        (hotels, ["hotels"]),
-        (weather_counts, ["weather_messages", "weather_messages_rejected"]),
-        (weather_counts2, ["weather_hotels", "weather_hotel_days"]),
-        (counts, ["marked_stays", "report_hotels"]),
+        (bookings, ["booking_rows", "bookings_rejected"]),
+        (hotels, ["hotel_messages", "hotel_messages_rejected", "hotels"]),
+        (weather, ["weather_messages", "weather_messages_rejected", "weather_hotel_days"]),
+        (weather_hotels, ["weather_hotels"]),
+        (stays_done, ["marked_stays", "report_hotels"]),
     ]
     out = None
     for df, metrics in parts:
@@ -94,6 +109,16 @@ def run_counts(
     return out
 
 
+def run_counts(
+    year_rows: DataFrame, hotel_messages: DataFrame, weather_messages: DataFrame
+) -> DataFrame:
+    """Row counts of every input and stage of a report run, as (metric, value) rows."""
+    day_counts, hotel_keyed, weather_keyed = keyed_inputs(year_rows, hotel_messages, weather_messages)
+    weather = latest.latest_from_keyed(weather_keyed, ["hotel_id", "wthr_date"], ["avg_tmp"])
+    counts = report.warm_day_counts(day_counts, weather)
+    return keyed_run_counts(day_counts, hotel_keyed, weather_keyed, counts)
+
+
 def load_stats(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The eleven run counts of a report run for ``year``."""
     return run_counts(

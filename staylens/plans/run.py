@@ -5,9 +5,11 @@ rows out (and can quarantine them), and writes the report to a new folder, faili
 exists. In strict mode it fails before writing when any input row is rejected or a reported hotel
 has no name.
 
-The report is one lazy plan. Only strict mode needs a second look at the rows before writing;
-the report is then checkpointed to the shared checkpoint folder so the check and the write use
-the same materialised rows instead of computing the report twice.
+Each input is read once, into a compact per-key aggregate that is checkpointed to the shared
+checkpoint folder (``spark.checkpoint.dir``): booking counts per (hotel, check-in text), one row
+per hotel and one per hotel-day, each with its rejected rows counted. The strict check, the report
+and the run counts all come from these aggregates. In strict mode the report is checkpointed too,
+so the missing-name check and the write use the same rows.
 
 Command line::
 
@@ -26,7 +28,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import latest, report, stays
+from staylens.operators import latest, records, report, stays
 from staylens.plans import monitoring
 from staylens.plans.report import DEFAULT_YEAR, all_years_report
 from staylens.sources.bookings import DEFAULT_SEPARATOR, scan_delimited, scan_year_slice
@@ -71,20 +73,46 @@ def build_report(spark: SparkSession, run: ReportRun) -> DataFrame:
     return report.stay_report(counts, latest.latest_hotels(hotel_messages), run.run_time)
 
 
+def _keyed_inputs(
+    spark: SparkSession, run: ReportRun
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each input read once into a compact per-key aggregate, checkpointed to the shared folder.
+
+    The strict check, the report and the run counts are all derived from these (see
+    :func:`staylens.plans.monitoring.keyed_inputs`), so no input is scanned twice and a lost
+    executor is recovered from the checkpoint rather than from the sources.
+    """
+    keyed = monitoring.keyed_inputs(*_inputs(spark, run))
+    return tuple(df.checkpoint(eager=True) for df in keyed)
+
+
 def run_report(spark: SparkSession, run: ReportRun) -> dict[str, int]:
-    """Run the report, write it, and return the run counts (rows per input and stage)."""
-    bookings, hotel_messages, weather_messages = _inputs(spark, run)
-    out = build_report(spark, run)
+    """Run the report, write it, and return the run counts (rows per input and stage).
+
+    Each input is read once (see :func:`_keyed_inputs`); the optional marked-stays and quarantine
+    outputs hold per-row data and read the inputs again.
+    """
+    shared_checkpoint_dir(spark)
+    day_counts, hotel_keyed, weather_keyed = _keyed_inputs(spark, run)
+    hotels = latest.latest_from_keyed(hotel_keyed, ["hotel_id"], records.HOTEL_COLUMNS[1:])
+    weather = latest.latest_from_keyed(weather_keyed, ["hotel_id", "wthr_date"], ["avg_tmp"])
+    counts = report.warm_day_counts(day_counts, weather)
+    stats_rows = monitoring.keyed_run_counts(day_counts, hotel_keyed, weather_keyed, counts).collect()
+    run.stats = {r["metric"]: int(r["value"]) for r in stats_rows}
+    out = report.stay_report(counts, hotels, run.run_time)
     if run.strict:
-        shared_checkpoint_dir(spark)
-        rejected = (
-            monitoring.quarantine(bookings, hotel_messages, weather_messages)
-            .groupBy("source")
-            .count()
-            .collect()
-        )
+        sources = {
+            "bookings": "bookings",
+            "hotel_topic": "hotel_messages",
+            "weather_topic": "weather_messages",
+        }
+        rejected = {
+            table: run.stats[f"{metric}_rejected"]
+            for table, metric in sources.items()
+            if run.stats[f"{metric}_rejected"]
+        }
         if rejected:
-            found = ", ".join(f"{r['source']}: {r['count']}" for r in rejected)
+            found = ", ".join(f"{k}: {v}" for k, v in rejected.items())
             raise StrictModeError(f"rejected input rows ({found})")
         out = out.checkpoint(eager=True)
         unnamed = out.where(F.col("hotel_name").isNull()).limit(5).select("hotel_id").collect()
@@ -92,18 +120,16 @@ def run_report(spark: SparkSession, run: ReportRun) -> dict[str, int]:
             ids = ", ".join(str(r[0]) for r in unnamed)
             raise StrictModeError(f"reported hotels missing from the hotel topic: {ids}")
     write_report_csv(out, run.output, run.sep)
-    if run.marked_stays_output:
-        marked = stays.mark_stays(
-            stays.typed_bookings(bookings), latest.latest_weather(weather_messages)
-        )
-        write_table(marked, run.marked_stays_output)
-    if run.quarantine_output:
-        write_table(
-            monitoring.quarantine(bookings, hotel_messages, weather_messages),
-            run.quarantine_output,
-        )
-    stats = monitoring.run_counts(bookings, hotel_messages, weather_messages).collect()
-    run.stats = {r["metric"]: int(r["value"]) for r in stats}
+    if run.marked_stays_output or run.quarantine_output:
+        bookings, hotel_messages, weather_messages = _inputs(spark, run)
+        if run.marked_stays_output:
+            marked = stays.mark_stays(stays.typed_bookings(bookings), weather)
+            write_table(marked, run.marked_stays_output)
+        if run.quarantine_output:
+            write_table(
+                monitoring.quarantine(bookings, hotel_messages, weather_messages),
+                run.quarantine_output,
+            )
     return run.stats
 
 

@@ -145,3 +145,25 @@ def test_preview_is_first_twenty_hotels(spark, data_root):
     got = [r["hotel_id"] for r in report_jobs.preview(spark, folder, run_time=t).collect()]
     all_ids = sorted(r["hotel_id"] for r in report_jobs.hotel_stay_report(spark, folder, run_time=t).collect())
     assert got == all_ids[:20]
+
+
+def test_run_on_real_tables_matches_lazy_jobs(spark, data_root, workdir):
+    from staylens.plans import monitoring
+    from staylens.sources.tables import read_bookings, topic_dump
+
+    folder = f"{data_root}/odd"
+    root = f"{workdir}/bookings"
+    _write_booking_csv(read_bookings(spark, folder), root)
+    t = "2024-02-01 00:00:00"
+    run = ReportRun(root, topic_dump(folder, "hotel_topic"), topic_dump(folder, "weather_topic"),
+                    f"{workdir}/out", run_time=t)
+    stats = run_report(spark, run)
+    lazy = {r["metric"]: r["value"] for r in monitoring.load_stats(spark, folder).collect()}
+    assert stats == lazy
+    written = read_report_csv(spark, f"{workdir}/out")
+    expected = report_jobs.hotel_stay_report(spark, folder, 2016, t)
+    # The report file holds each value as text without surrounding spaces; empty text reads as null.
+    as_text = expected.select(
+        *[F.nullif(F.trim(F.col(c).cast("string")), F.lit("")).alias(c) for c in expected.columns]
+    )
+    assert spark_rows(written) == spark_rows(as_text)
