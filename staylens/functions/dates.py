@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional leading spaces or tabs, 1-4 digit year, '-', 1-2 digit month, '-', 1-2 digit day, then
-# the end of the text or any non-digit.
-LENIENT_DATE_PATTERN = r"^[ \t]*([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})(?:[^0-9]|$)"
+# Optional leading spaces or tabs, 1-4 digit year (not all zeros), '-', 1-2 digit month, '-',
+# 1-2 digit day, then the end of the text or any non-digit; the day part is captured whole.
+LENIENT_DATE_PATTERN = r"^[ \t]*(?!0{1,4}-)([0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2})(?:[^0-9]|$)"
 
 # Exactly yyyy-MM-dd and nothing else.
 CANONICAL_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -27,19 +27,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# The same, capturing the day part whole.
-_LENIENT_DAY_PART = r"^[ \t]*([0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2})(?:[^0-9]|$)"
-
-
 def lenient_date(text: Column | str) -> Column:
     """The date a day text names when read leniently, or null.
 
     The date is 1 January of year y, plus m - 1 months, plus d - 1 days. The year must be at
     least 1. One regular expression captures ``y-m-d``; text that does not match gives an empty
-    capture, which has no year and so no date.
+    capture, which has no year and so no date. There is no conditional around the parts, so
+    Spark evaluates the expression once per value.
     """
-    parts = F.split(F.regexp_extract(_col(text), _LENIENT_DAY_PART, 1), "-")
-    y = F.nullif(F.get(parts, 0).try_cast("int"), F.lit(0))
+    parts = F.split(F.regexp_extract(_col(text), LENIENT_DATE_PATTERN, 1), "-")
+    y = F.get(parts, 0).try_cast("int")
     m = F.get(parts, 1).try_cast("int")
     d = F.get(parts, 2).try_cast("int")
     return F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), m - 1), d - 1)

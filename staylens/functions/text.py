@@ -85,8 +85,12 @@ def lenient_integer(text: Column | str, data_type: str = "bigint") -> Column:
 
     ``'2.0'`` and ``' 2.7 '`` give 2. Empty text, letters, null and values out of range give null.
     """
-    digits = F.regexp_extract(_col(text), LENIENT_INTEGER_PATTERN, 1)
-    return digits.try_cast(data_type)
+    c = _col(text)
+    # Plain integers, the common case, need no regular expression: try_cast already ignores
+    # surrounding white space and takes a sign. Only text it rejects is matched against the
+    # lenient pattern, which also drops a fraction.
+    digits = F.regexp_extract(c, LENIENT_INTEGER_PATTERN, 1)
+    return F.coalesce(c.try_cast(data_type), digits.try_cast(data_type))
 
 
 def count_char(text: Column | str, char: str) -> Column:
