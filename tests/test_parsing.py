@@ -49,8 +49,7 @@ def test_split_fields_keeps_remainder_and_quotes(spark):
     assert got[4] == [""] * 8
 
 
-def test_reference_parser_cases(spark):
-    # The three cases of the original parser's tests: empty line, no line, one good line.
+def test_empty_missing_and_well_formed_hotel_lines(spark):
     t = topic(spark, [(0, 1, "h\n\n"), (0, 2, None), (0, 3, "h\n12,hotel,blr,minsk,address house,25,12,ggwc\n")])
     got = _by_offset(records.parse_hotels(t))
     assert got[1]["rejected"] and got[1]["hotel_id"] is None
