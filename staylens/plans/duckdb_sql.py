@@ -372,19 +372,6 @@ UNION ALL SELECT 'marked_stays', (SELECT count(*) FROM marked)
 UNION ALL SELECT 'report_hotels', (SELECT count(*) FROM hotel_counts)
 """
 
-REJECTED_ROWS_SQL = f"""
-{_ALL}
-SELECT 'hotel_topic' AS source, p."partition", p."offset", decode(h.value) AS record,
-       'rejected' AS reason
-FROM parsed_hotels p JOIN hotel_topic h USING ("partition", "offset") WHERE NOT p.ok
-UNION ALL
-SELECT 'weather_topic', p."partition", p."offset", decode(w.value), 'rejected'
-FROM parsed_weather p JOIN weather_topic w USING ("partition", "offset") WHERE NOT p.ok
-UNION ALL
-SELECT 'bookings', NULL, NULL, id_text, 'rejected'
-FROM typed_bookings WHERE id IS NULL OR hotel_id IS NULL OR srch_children_cnt IS NULL
-"""
-
 DUPLICATE_BOOKING_IDS_SQL = """
 SELECT id, count(*) AS rows, count(DISTINCT bookings) AS variants
 FROM bookings GROUP BY id HAVING count(*) > 1
@@ -500,6 +487,17 @@ SELECT hotel_id, CAST(version AS INTEGER) AS version,
 FROM versions WHERE version > 1
 """
 
+# Rejected rows per source, whatever the wording of the reason.
+REJECTED_ROWS_PER_SOURCE_SQL = f"""
+{_ALL}
+SELECT 'hotel_topic' AS source, count(*) AS rows FROM parsed_hotels WHERE NOT ok
+UNION ALL
+SELECT 'weather_topic', count(*) FROM parsed_weather WHERE NOT ok
+UNION ALL
+SELECT 'bookings', count(*) FROM typed_bookings
+WHERE id IS NULL OR hotel_id IS NULL OR srch_children_cnt IS NULL
+"""
+
 # The latest row of each key with its position, as the merge and stream jobs keep it.
 LATEST_HOTELS_WITH_POSITION_SQL = f"""
 WITH {_HOTEL_TOKENS.strip()}

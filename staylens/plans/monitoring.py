@@ -53,6 +53,19 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected input rows counted per source table and reason, to watch input quality over time.
+
+    The reasons are few and fixed, so the map-side partial aggregate leaves a handful of rows per
+    task to shuffle however many rows are rejected.
+    """
+    return (
+        rejected_records(spark, folder)
+        .groupBy("source", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
 def keyed_inputs(
     year_rows: DataFrame, hotel_messages: DataFrame, weather_messages: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

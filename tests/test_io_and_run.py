@@ -167,3 +167,15 @@ def test_run_on_real_tables_matches_lazy_jobs(spark, data_root, workdir):
         *[F.nullif(F.trim(F.col(c).cast("string")), F.lit("")).alias(c) for c in expected.columns]
     )
     assert spark_rows(written) == spark_rows(as_text)
+
+
+def test_command_line_run(spark, workdir, capsys):
+    from staylens.plans.run import main
+
+    root, hotels, weather = _inputs(spark, workdir)
+    out = f"{workdir}/cli"
+    main(["--bookings", root, "--hotels-dump", hotels.path, "--weather-dump", weather.path,
+          "--output", out, "--year", "2016"])
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert printed["report_hotels"] == "1"
+    assert [r["hotel_id"] for r in read_report_csv(spark, out).collect()] == ["1"]

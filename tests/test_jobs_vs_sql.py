@@ -76,3 +76,15 @@ def test_quarantine_accounts_for_every_row(spark, data_root):
         assert by_source.get(source, 0) == rejected
         assert df.where("not rejected").count() + rejected == df.count()
     assert q.where("reason is null").count() == 0
+
+
+def test_rejection_summary_adds_up_per_source(spark, data_root):
+    from staylens.plans.duckdb_sql import REJECTED_ROWS_PER_SOURCE_SQL
+
+    folder = f"{data_root}/odd"
+    got = monitoring.rejection_summary(spark, folder)
+    per_source = got.groupBy("source").sum("rows").collect()
+    a = {r[0]: r[1] for r in per_source}
+    b = {r[0]: r[1] for r in duckdb_on(folder).sql(REJECTED_ROWS_PER_SOURCE_SQL).fetchall() if r[1]}
+    assert a == b
+    assert got.where("reason is null").count() == 0
