@@ -141,3 +141,16 @@ def test_streamed_report_and_marked_stays_match_batch(spark, workdir):
     marked = spark.read.parquet(f"{workdir}/marked")
     assert spark_rows(marked) == spark_rows(stays.mark_stays(typed, weather))
     assert spark.read.parquet(f"{workdir}/mq").count() == 2
+
+
+def test_version_history_does_not_depend_on_segment_size(spark, data_root):
+    from staylens.operators import history
+    from staylens.sources.tables import read_hotel_topic
+
+    messages = read_hotel_topic(spark, f"{data_root}/odd")
+    whole = history.version_history(messages)
+    for size in (1, 7, 100):
+        assert spark_rows(history.version_history(messages, segment_offsets=size)) == spark_rows(whole)
+        assert spark_rows(history.attribute_changes(messages, segment_offsets=size)) == spark_rows(
+            history.attribute_changes(messages)
+        )
