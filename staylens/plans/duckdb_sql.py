@@ -524,6 +524,29 @@ SELECT hotel_id, list_sort(list(n)) AS nights FROM (
   FROM good_bookings) WHERE n IS NOT NULL GROUP BY hotel_id
 """
 
+# Warm hotel-days per week, counting only readings that arrived within seven days of their day.
+ON_TIME_WEEKLY_WARM_DAYS_SQL = f"""
+WITH {_WEATHER.strip()},
+on_time AS (
+  SELECT hotel_id, wthr_date, avg_tmp, "partition", "offset" FROM parsed_weather
+  WHERE ok AND CAST(timezone('UTC', "timestamp") AS DATE) - {_lenient_date('wthr_date')} <= 7
+  QUALIFY row_number() OVER (PARTITION BY hotel_id, wthr_date
+                             ORDER BY "partition" DESC, "offset" DESC) = 1)
+SELECT CAST(date_trunc('week', {_lenient_date('wthr_date')}) AS DATE) AS week_start,
+       count(*) AS hotel_days, count(*) FILTER (WHERE {_warm('avg_tmp')}) AS warm_hotel_days
+FROM on_time GROUP BY 1
+"""
+
+# Weather messages per UTC arrival day, with rejected ones and accepted ones over two days late.
+WEATHER_ARRIVALS_PER_DAY_SQL = f"""
+WITH {_WEATHER.strip()}
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS arrival_day, count(*) AS messages,
+       count(*) FILTER (WHERE NOT ok) AS rejected,
+       count(*) FILTER (WHERE ok AND CAST(timezone('UTC', "timestamp") AS DATE)
+                                     - {_lenient_date('wthr_date')} > 2) AS late
+FROM parsed_weather GROUP BY 1
+"""
+
 # Per query name, the SQL that states its result.
 QUERY_SQL = {
     "decode_payload": DECODED_PAYLOADS_SQL,

@@ -95,6 +95,12 @@ def test_weather_arrivals_match_batch_counts(spark, data_root, workdir):
     batch = parsed.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("messages"), F.count_if("rejected").alias("rejected"))
     assert spark_rows(got, ["arrival_day", "messages", "rejected"]) == spark_rows(batch)
     assert got.agg(F.sum("messages")).first()[0] == messages.count()
+    from compare import duck_rows, duckdb_on
+
+    from staylens.plans.duckdb_sql import WEATHER_ARRIVALS_PER_DAY_SQL
+
+    sql = duck_rows(duckdb_on(f"{data_root}/sf0.001"), WEATHER_ARRIVALS_PER_DAY_SQL, got.columns)
+    assert spark_rows(got) == sql
 
 
 def _booking_rows(i0, n):
@@ -154,3 +160,18 @@ def test_version_history_does_not_depend_on_segment_size(spark, data_root):
         assert spark_rows(history.attribute_changes(messages, segment_offsets=size)) == spark_rows(
             history.attribute_changes(messages)
         )
+
+
+def test_on_time_weekly_warm_days_match_sql(spark, data_root, workdir):
+    from compare import duck_rows, duckdb_on
+
+    from staylens.plans.duckdb_sql import ON_TIME_WEEKLY_WARM_DAYS_SQL
+    from staylens.sources.tables import read_weather_topic
+
+    folder = f"{data_root}/sf0.01"
+    files = f"{workdir}/files"
+    read_weather_topic(spark, folder).repartitionByRange(4, "offset").write.parquet(files)
+    stream = stream_topic(spark, TopicSource(path=files), max_per_trigger=1)
+    jobs.run_to_end(jobs.on_time_weather(stream, f"{workdir}/t", f"{workdir}/q", f"{workdir}/c"))
+    got = jobs.weekly_warm_days(merges.weather_table(spark, f"{workdir}/t"))
+    assert spark_rows(got) == duck_rows(duckdb_on(folder), ON_TIME_WEEKLY_WARM_DAYS_SQL, got.columns)
