@@ -8,6 +8,8 @@ a cold one drops the booking.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,19 +56,22 @@ def filter_warm_checkins(weather: DataFrame) -> DataFrame:
     return weather.where(is_warm("avg_tmp"))
 
 
-def join_checkin_weather(typed: DataFrame, weather: DataFrame) -> DataFrame:
+def join_checkin_weather(
+    typed: DataFrame, weather: DataFrame, extra: Sequence[str] = ()
+) -> DataFrame:
     """Each typed booking with its hotel's latest reading for its exact check-in text.
 
     Only matches are kept and there is no temperature filter. The daily weather table is unique
-    on (hotel_id, wthr_date), so each booking row gives at most one row.
+    on (hotel_id, wthr_date), so each booking row gives at most one row. ``extra`` names further
+    booking columns to carry along.
     """
     w = weather.select("hotel_id", F.col("wthr_date").alias("srch_ci"), "avg_tmp")
     return typed.join(w, ["hotel_id", "srch_ci"], "inner").select(
-        "id", "hotel_id", "srch_ci", "srch_co", "srch_children_cnt", "avg_tmp"
+        "id", "hotel_id", "srch_ci", "srch_co", "srch_children_cnt", "avg_tmp", *extra
     )
 
 
-def mark_stays(typed: DataFrame, weather: DataFrame) -> DataFrame:
+def mark_stays(typed: DataFrame, weather: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The warm-check-in stays: typed bookings matched to a warm latest reading, with their class.
 
     The warm filter is applied to the weather side before the join, so Spark pushes it below the
@@ -74,7 +79,7 @@ def mark_stays(typed: DataFrame, weather: DataFrame) -> DataFrame:
     last-write-wins table.
     """
     warm = filter_warm_checkins(weather)
-    joined = with_stay_type(join_checkin_weather(typed, warm))
+    joined = with_stay_type(join_checkin_weather(typed, warm, extra))
     return joined.select(
         "id",
         "hotel_id",
@@ -83,4 +88,5 @@ def mark_stays(typed: DataFrame, weather: DataFrame) -> DataFrame:
         "avg_tmp",
         "stay_type",
         F.col("srch_children_cnt").alias("cnt_child"),
+        *extra,
     )

@@ -179,3 +179,29 @@ def test_command_line_run(spark, workdir, capsys):
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert printed["report_hotels"] == "1"
     assert [r["hotel_id"] for r in read_report_csv(spark, out).collect()] == ["1"]
+
+
+def test_publish_tables_writes_every_table(spark, data_root, workdir):
+    from staylens.operators import latest, stays
+    from staylens.plans import dimensions, merges
+    from staylens.plans.tables import publish_tables
+    from staylens.sources.tables import read_bookings, topic_dump
+
+    folder = f"{data_root}/odd"
+    root = f"{workdir}/bookings"
+    _write_booking_csv(read_bookings(spark, folder), root)
+    paths = publish_tables(spark, root, topic_dump(folder, "hotel_topic"),
+                           topic_dump(folder, "weather_topic"), f"{workdir}/tables", years=[2016])
+    hotels = spark.read.parquet(paths["hotels"])
+    assert spark_rows(hotels, merges.HOTEL_TABLE_COLUMNS) == spark_rows(
+        latest.latest_hotels(spark.read.parquet(f"{folder}/hotel_topic.parquet"), with_position=True)
+    )
+    weather = spark.read.parquet(paths["weather_daily"]).select(*merges.WEATHER_TABLE_COLUMNS)
+    assert spark_rows(weather) == spark_rows(
+        latest.latest_weather(spark.read.parquet(f"{folder}/weather_topic.parquet"), with_position=True)
+    )
+    marked = spark.read.parquet(paths["marked_stays"]).drop("year")
+    assert spark_rows(marked) == spark_rows(report_jobs.mark_stays(spark, folder, 2016))
+    assert spark.read.parquet(paths["hotel_weather"]).count() == dimensions.latest_weather(spark, folder).count()
+    assert spark.read.parquet(paths["hotel_history"]).where("is_current").count() == hotels.count()
+    assert spark.read.parquet(paths["quarantine"]).count() > 0
