@@ -125,3 +125,17 @@ def test_ids_are_signed_digits_that_fit(spark, texts):
         return -(2**63) <= int(t) < 2**63
 
     assert got == [model(t) for t in texts]
+
+
+def test_latest_tables_ignore_row_order_and_partitioning(spark, data_root):
+    from compare import spark_rows
+    from pyspark.sql import functions as F
+
+    from staylens.operators import latest
+    from staylens.sources.tables import read_hotel_topic, read_weather_topic
+
+    folder = f"{data_root}/odd"
+    for read, build in ((read_weather_topic, latest.latest_weather), (read_hotel_topic, latest.latest_hotels)):
+        messages = read(spark, folder)
+        shuffled = messages.repartition(7, F.rand(seed=3)).sortWithinPartitions(F.rand(seed=5))
+        assert spark_rows(build(shuffled)) == spark_rows(build(messages.coalesce(1)))
