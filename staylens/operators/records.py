@@ -21,8 +21,6 @@ from staylens.functions.text import (
     comma_tokens,
     count_char,
     decode_utf8,
-    is_id,
-    is_number,
     lenient_integer,
     second_line,
     split_exact,
@@ -96,13 +94,25 @@ def _hotel_columns(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
     f = F.col("_f")
     t = F.col("_t")
-    flags = split.select(
+    # Every text that is a number casts to a non-null double (overflow gives an infinity), so a
+    # field is a number exactly when its parsed value is not null; each is parsed once.
+    values = split.select(
         "*",
-        (is_number(F.get(f, 5)) & is_number(F.get(f, 6))).alias("_in_place"),
-        (
-            is_number(F.try_element_at(t, F.lit(-3))) & is_number(F.try_element_at(t, F.lit(-2)))
-        ).alias("_right_ok"),
-        is_id(F.get(f, 0)).alias("_id_ok"),
+        to_id(F.get(f, 0)).alias("_id"),
+        to_number(F.get(f, 5)).alias("_lon_in"),
+        to_number(F.get(f, 6)).alias("_lat_in"),
+        to_number(F.try_element_at(t, F.lit(-3))).alias("_lon_right"),
+        to_number(F.try_element_at(t, F.lit(-2))).alias("_lat_right"),
+    )
+    in_place = F.coalesce(F.col("_lon_in").isNotNull() & F.col("_lat_in").isNotNull(), F.lit(False))
+    right_ok = F.coalesce(
+        F.col("_lon_right").isNotNull() & F.col("_lat_right").isNotNull(), F.lit(False)
+    )
+    flags = values.select(
+        "*",
+        in_place.alias("_in_place"),
+        right_ok.alias("_right_ok"),
+        F.col("_id").isNotNull().alias("_id_ok"),
     )
     ok = F.coalesce(
         F.col("_line").isNotNull()
@@ -132,13 +142,13 @@ def parse_hotels(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     df = _hotel_columns(messages, keep)
     f, ok, in_place = F.col("_f"), F.col("_ok"), F.col("_in_place")
     values = {
-        "hotel_id": to_id(F.get(f, 0)),
+        "hotel_id": F.col("_id"),
         "name": F.get(f, 1),
         "country": F.get(f, 2),
         "city": F.get(f, 3),
         "address": F.when(in_place, F.get(f, 4)).otherwise(F.concat(F.get(f, 4), _from_right(4))),
-        "longitude": to_number(F.when(in_place, F.get(f, 5)).otherwise(_from_right(3))),
-        "latitude": to_number(F.when(in_place, F.get(f, 6)).otherwise(_from_right(2))),
+        "longitude": F.when(in_place, F.col("_lon_in")).otherwise(F.col("_lon_right")),
+        "latitude": F.when(in_place, F.col("_lat_in")).otherwise(F.col("_lat_right")),
         "geoHash": F.when(in_place, F.get(f, 7)).otherwise(_from_right(1)),
     }
     return evaluate_once(
@@ -169,13 +179,13 @@ def repair_hotels(messages: DataFrame) -> DataFrame:
     return df.where(candidate).select(
         "partition",
         "offset",
-        to_id(F.get(f, 0)).alias("hotel_id"),
+        F.col("_id").alias("hotel_id"),
         F.get(f, 1).alias("name"),
         F.get(f, 2).alias("country"),
         F.get(f, 3).alias("city"),
         F.concat(F.get(f, 4), _from_right(4)).alias("address"),
-        F.when(ok, to_number(_from_right(3))).alias("longitude"),
-        F.when(ok, to_number(_from_right(2))).alias("latitude"),
+        F.when(ok, F.col("_lon_right")).alias("longitude"),
+        F.when(ok, F.col("_lat_right")).alias("latitude"),
         _from_right(1).alias("geoHash"),
         ok.alias("ok"),
     )
@@ -195,13 +205,15 @@ def parse_weather(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         split_exact(decode_utf8("value"), WEATHER_FIELD_COUNT).alias("_f"),
     )
     f = F.col("_f")
+    # A field is an id or a number exactly when it parses to a non-null value.
     typed = split.select(
         "*",
         to_id(F.get(f, 0)).alias("_id"),
         to_number(F.get(f, 2)).alias("_tmp"),
-        (f.isNotNull() & is_id(F.get(f, 0)) & is_number(F.get(f, 2))).alias("_ok"),
     )
-    ok = F.coalesce(F.col("_ok"), F.lit(False))
+    ok = F.coalesce(
+        f.isNotNull() & F.col("_id").isNotNull() & F.col("_tmp").isNotNull(), F.lit(False)
+    )
     return evaluate_once(
         typed,
         [
