@@ -27,6 +27,7 @@ from staylens.operators.quality import utc_date
 from staylens.plans import merges
 from staylens.plans.upsert import hash_bucket, overwrite_batch, read_latest_table, upsert_latest
 from staylens.sources.bookings import BOOKING_COLUMNS, csv_read_options
+from staylens.sources.sinks import shared_checkpoint_dir
 
 BOOKING_SCHEMA = ", ".join(f"{c} string" for c in BOOKING_COLUMNS)
 REPORT_BUCKETS = 64
@@ -49,6 +50,18 @@ def _start(
     )
 
 
+def pin_fixed_table(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Materialise a table that stays fixed for a streaming run, hash-partitioned on ``keys``.
+
+    Without this, every micro-batch would recompute the table from its sources and shuffle it
+    for the join. The table is computed once and checkpointed to the shared checkpoint folder;
+    a checkpointed DataFrame keeps its hash partitioning, so each micro-batch's join shuffles
+    only the micro-batch's own rows.
+    """
+    shared_checkpoint_dir(df.sparkSession)
+    return df.repartition(*[F.col(k) for k in keys]).checkpoint(eager=True)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait until an available-now query has processed everything, re-raising its failure."""
     query.awaitTermination()
@@ -109,10 +122,11 @@ def marked_stays(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Append the marked stays of arriving booking rows, and quarantine their rejected rows.
 
-    ``weather`` is the daily weather table, fixed for the run; each arriving row is joined to it
-    as a stream-static join. Both outputs use the exactly-once file sink.
+    ``weather`` is the daily weather table, fixed for the run and pinned once; each arriving row
+    is joined to it as a stream-static join. Both outputs use the exactly-once file sink.
     """
-    marked = stays.mark_stays(stays.typed_bookings(raw_bookings), weather)
+    fixed = pin_fixed_table(weather, ["hotel_id", "wthr_date"])
+    marked = stays.mark_stays(stays.typed_bookings(raw_bookings), fixed)
     q_marked = (
         marked.writeStream.format("parquet")
         .option("path", output_path)
@@ -144,9 +158,10 @@ def stay_report(
     checkpoint; in update mode each micro-batch emits the hotels whose counts changed, with their
     full counts, which are upserted into the report table with the batch's time stamp.
     """
-    marked = stays.mark_stays(stays.typed_bookings(raw_bookings), weather)
+    fixed = pin_fixed_table(weather, ["hotel_id", "wthr_date"])
+    marked = stays.mark_stays(stays.typed_bookings(raw_bookings), fixed)
     counts = report.counts_from_marked_stays(marked)
-    names = hotels.select("hotel_id", F.col("name").alias("hotel_name"))
+    names = pin_fixed_table(hotels.select("hotel_id", F.col("name").alias("hotel_name")), ["hotel_id"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = (
