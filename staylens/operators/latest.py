@@ -46,10 +46,19 @@ def latest_per_key(
     return df.groupBy(*keys).agg(latest).select(*keys, *out)
 
 
-def latest_hotels(hotel_messages: DataFrame, with_position: bool = False) -> DataFrame:
-    """The hotel table: each hotel's non-rejected message with the highest (partition, offset)."""
+def latest_hotels(
+    hotel_messages: DataFrame,
+    with_position: bool = False,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """The hotel table: each hotel's non-rejected message with the highest (partition, offset).
+
+    ``columns`` limits the attributes carried through the shuffle to those a job needs (the
+    report needs only the name; addresses can run to thousands of characters).
+    """
     parsed = accepted(parse_hotels(hotel_messages))
-    return latest_per_key(parsed, ["hotel_id"], HOTEL_COLUMNS[1:], keep_order=with_position)
+    values = list(columns) if columns is not None else HOTEL_COLUMNS[1:]
+    return latest_per_key(parsed, ["hotel_id"], values, keep_order=with_position)
 
 
 def latest_weather(weather_messages: DataFrame, with_position: bool = False) -> DataFrame:

@@ -76,9 +76,7 @@ def keyed_inputs(
     latest message. The run counts and the report can both be derived from them.
     """
     day_counts = report.booking_day_counts(records.cast_bookings(year_rows))
-    hotel_keyed = latest.keyed_messages(
-        records.parse_hotels(hotel_messages), ["hotel_id"], records.HOTEL_COLUMNS[1:]
-    )
+    hotel_keyed = latest.keyed_messages(records.parse_hotels(hotel_messages), ["hotel_id"], ["name"])
     weather_keyed = latest.keyed_messages(
         records.parse_weather(weather_messages), ["hotel_id", "wthr_date"], ["avg_tmp"]
     )
@@ -156,7 +154,8 @@ def booking_date_quality(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_hotel_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Booked hotels missing from the hotel table, with their booking count and years."""
     typed = stays.typed_bookings(read_bookings(spark, folder))
-    return quality.unknown_hotels(typed, latest.latest_hotels(read_hotel_topic(spark, folder)))
+    known = latest.latest_hotels(read_hotel_topic(spark, folder), columns=())
+    return quality.unknown_hotels(typed, known)
 
 
 def weather_match_audit(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:

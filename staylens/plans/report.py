@@ -29,8 +29,8 @@ def _weather(spark: SparkSession, folder: str) -> DataFrame:
     return latest.latest_weather(read_weather_topic(spark, folder))
 
 
-def _hotels(spark: SparkSession, folder: str) -> DataFrame:
-    return latest.latest_hotels(read_hotel_topic(spark, folder))
+def _hotels(spark: SparkSession, folder: str, columns: tuple[str, ...] = ("name",)) -> DataFrame:
+    return latest.latest_hotels(read_hotel_topic(spark, folder), columns=columns)
 
 
 def join_checkin_weather(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -105,7 +105,7 @@ def top_hotels_by_stays(
 
 def country_stay_report(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The report rolled up to hotel country; hotels missing from the hotel table form a null country."""
-    countries = _hotels(spark, folder).select("hotel_id", "country")
+    countries = _hotels(spark, folder, ("country",))
     per_hotel = stay_counts(spark, folder, year).join(countries, "hotel_id", "left")
     return per_hotel.groupBy("country").agg(
         F.count(F.lit(1)).alias("hotels"),

@@ -28,7 +28,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import latest, records, report, stays
+from staylens.operators import latest, report, stays
 from staylens.plans import monitoring
 from staylens.plans.report import DEFAULT_YEAR, all_years_report
 from staylens.sources.bookings import DEFAULT_SEPARATOR, scan_delimited, scan_year_slice
@@ -70,7 +70,9 @@ def build_report(spark: SparkSession, run: ReportRun) -> DataFrame:
     counts = report.hotel_stay_counts(
         stays.typed_bookings(bookings), latest.latest_weather(weather_messages)
     )
-    return report.stay_report(counts, latest.latest_hotels(hotel_messages), run.run_time)
+    return report.stay_report(
+        counts, latest.latest_hotels(hotel_messages, columns=["name"]), run.run_time
+    )
 
 
 def _keyed_inputs(
@@ -94,7 +96,7 @@ def run_report(spark: SparkSession, run: ReportRun) -> dict[str, int]:
     """
     shared_checkpoint_dir(spark)
     day_counts, hotel_keyed, weather_keyed = _keyed_inputs(spark, run)
-    hotels = latest.latest_from_keyed(hotel_keyed, ["hotel_id"], records.HOTEL_COLUMNS[1:])
+    hotels = latest.latest_from_keyed(hotel_keyed, ["hotel_id"], ["name"])
     weather = latest.latest_from_keyed(weather_keyed, ["hotel_id", "wthr_date"], ["avg_tmp"])
     counts = report.warm_day_counts(day_counts, weather)
     stats_rows = monitoring.keyed_run_counts(day_counts, hotel_keyed, weather_keyed, counts).collect()
@@ -152,7 +154,7 @@ def run_all_years(
     out = all_years_report(
         typed,
         latest.latest_weather(scan_topic(spark, weather)),
-        latest.latest_hotels(scan_topic(spark, hotels)),
+        latest.latest_hotels(scan_topic(spark, hotels), columns=["name"]),
         run_time,
     )
     (
