@@ -168,3 +168,12 @@ def test_monthly_sums_to_report(spark, data_root):
     counts = report_jobs.stay_counts(spark, folder)
     cols = ["hotel_id", *report.COUNT_COLUMNS]
     assert spark_rows(summed, cols) == spark_rows(counts, cols)
+
+
+def test_filters_never_repeat_the_parse(spark, data_root):
+    rep = report_jobs.hotel_stay_report(spark, f"{data_root}/sf0.001", 2016, "2024-02-01 00:00:00")
+    plan = rep._sc._jvm.PythonSQLUtils.explainString(rep._jdf.queryExecution(), "formatted")
+    conditions = [line for line in plan.splitlines() if line.startswith("Condition")]
+    assert conditions
+    for line in conditions:
+        assert "split(" not in line and "RLIKE" not in line and "regexp_extract" not in line, line
