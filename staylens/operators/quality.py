@@ -22,8 +22,6 @@ from staylens.functions.text import (
 )
 from staylens.operators.records import HOTEL_FIELD_COUNT, WEATHER_FIELD_COUNT
 
-QUARANTINE_COLUMNS = ["source", "partition", "offset", "record", "reason"]
-
 # Accuracy of the quantile sketch; its rank error is at most stays / accuracy.
 QUANTILE_ACCURACY = 10000
 

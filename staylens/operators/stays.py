@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from staylens.functions.stays import is_warm, stay_label, stay_nights, stay_type
 from staylens.operators.records import accepted, cast_bookings
 
-MARKED_STAY_COLUMNS = ["id", "hotel_id", "checkIn", "checkOut", "avg_tmp", "stay_type", "cnt_child"]
-
 
 def stay_length(bookings: DataFrame) -> DataFrame:
     """Nights of every booking row from its check-in and check-out texts, read leniently."""

@@ -18,20 +18,6 @@ from staylens.sources.tables import (
     read_weather_topic,
 )
 
-LOAD_METRICS = [
-    "booking_rows",
-    "bookings_rejected",
-    "hotel_messages",
-    "hotel_messages_rejected",
-    "hotels",
-    "weather_messages",
-    "weather_messages_rejected",
-    "weather_hotels",
-    "weather_hotel_days",
-    "marked_stays",
-    "report_hotels",
-]
-
 
 def quarantine(bookings: DataFrame, hotel_messages: DataFrame, weather_messages: DataFrame) -> DataFrame:
     """Every input row its parser rejects, with its source, position, text and reason."""

@@ -64,17 +64,6 @@ def _inputs(spark: SparkSession, run: ReportRun) -> tuple[DataFrame, DataFrame,
     return bookings, scan_topic(spark, run.hotels), scan_topic(spark, run.weather)
 
 
-def build_report(spark: SparkSession, run: ReportRun) -> DataFrame:
-    """The report DataFrame of a run, lazily."""
-    bookings, hotel_messages, weather_messages = _inputs(spark, run)
-    counts = report.hotel_stay_counts(
-        stays.typed_bookings(bookings), latest.latest_weather(weather_messages)
-    )
-    return report.stay_report(
-        counts, latest.latest_hotels(hotel_messages, columns=["name"]), run.run_time
-    )
-
-
 def _keyed_inputs(
     spark: SparkSession, run: ReportRun
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
