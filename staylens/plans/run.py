@@ -175,16 +175,27 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--weather-dump", dest="weather_dump", help="parquet dump of the weather topic")
     p.add_argument("--strict", action="store_true")
     p.add_argument("--all-years", action="store_true", help="backfill every year")
+    p.add_argument("--run-time", help="report time stamp, 'yyyy-MM-dd HH:mm:ss[.SSS]'; default now")
+    p.add_argument("--marked-stays-output", help="also write the marked stays as parquet here")
+    p.add_argument("--quarantine-output", help="also write the rejected input rows here")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName("hotel-stay-report").getOrCreate()
     hotels, weather = _source(args, "hotels"), _source(args, "weather")
     if args.all_years:
-        run_all_years(spark, args.bookings, hotels, weather, args.output)
+        run_all_years(spark, args.bookings, hotels, weather, args.output, run_time=args.run_time)
         return
-    stats = run_report(
-        spark,
-        ReportRun(args.bookings, hotels, weather, args.output, year=args.year, strict=args.strict),
+    run = ReportRun(
+        args.bookings,
+        hotels,
+        weather,
+        args.output,
+        year=args.year,
+        run_time=args.run_time,
+        strict=args.strict,
+        marked_stays_output=args.marked_stays_output,
+        quarantine_output=args.quarantine_output,
     )
+    stats = run_report(spark, run)
     for k, v in stats.items():
         print(f"{k}\t{v}")
 

@@ -175,10 +175,13 @@ def test_command_line_run(spark, workdir, capsys):
     root, hotels, weather = _inputs(spark, workdir)
     out = f"{workdir}/cli"
     main(["--bookings", root, "--hotels-dump", hotels.path, "--weather-dump", weather.path,
-          "--output", out, "--year", "2016"])
+          "--output", out, "--year", "2016", "--run-time", "2024-02-01 10:11:12.5",
+          "--marked-stays-output", f"{workdir}/marked"])
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert printed["report_hotels"] == "1"
-    assert [r["hotel_id"] for r in read_report_csv(spark, out).collect()] == ["1"]
+    rows = read_report_csv(spark, out).collect()
+    assert [(r["timestamp"], r["hotel_id"]) for r in rows] == [("2024-02-01 10:11:12.5", "1")]
+    assert spark.read.parquet(f"{workdir}/marked").count() == 2
 
 
 def test_publish_tables_writes_every_table(spark, data_root, workdir):
