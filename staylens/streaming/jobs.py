@@ -35,17 +35,22 @@ LATE_ALLOWANCE_DAYS = 2
 ON_TIME_DAYS = 7
 
 
+# Process what is available, then stop; pass e.g. {"processingTime": "1 minute"} to run on.
+AVAILABLE_NOW = {"availableNow": True}
+
+
 def _start(
     stream: DataFrame,
     checkpoint: str,
     handler: Callable[[DataFrame, int], None],
     output_mode: str = "append",
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     return (
         stream.writeStream.foreachBatch(handler)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
@@ -70,7 +75,11 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def hotel_dimension(
-    messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str
+    messages: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Upsert each micro-batch of hotel messages into the hotel table by hotel_id."""
 
@@ -79,11 +88,15 @@ def hotel_dimension(
         merges.merge_hotel_messages(batch.sparkSession, batch, table_path, quarantine_path, epoch)
         batch.unpersist()
 
-    return _start(messages, checkpoint, handle)
+    return _start(messages, checkpoint, handle, trigger=trigger)
 
 
 def weather_daily(
-    messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str
+    messages: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Upsert each micro-batch of weather messages into the daily weather table.
 
@@ -96,7 +109,7 @@ def weather_daily(
         merges.merge_weather_messages(batch.sparkSession, batch, table_path, quarantine_path, epoch)
         batch.unpersist()
 
-    return _start(messages, checkpoint, handle)
+    return _start(messages, checkpoint, handle, trigger=trigger)
 
 
 def booking_file_stream(
@@ -119,6 +132,7 @@ def marked_stays(
     output_path: str,
     quarantine_path: str,
     checkpoint: str,
+    trigger: dict | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Append the marked stays of arriving booking rows, and quarantine their rejected rows.
 
@@ -131,7 +145,7 @@ def marked_stays(
         marked.writeStream.format("parquet")
         .option("path", output_path)
         .option("checkpointLocation", f"{checkpoint}/marked")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     q_rejected = (
@@ -139,7 +153,7 @@ def marked_stays(
         .writeStream.format("parquet")
         .option("path", quarantine_path)
         .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     return q_marked, q_rejected
@@ -151,6 +165,7 @@ def stay_report(
     hotels: DataFrame,
     table_path: str,
     checkpoint: str,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the per-hotel stay report current as booking rows arrive.
 
@@ -186,7 +201,7 @@ def stay_report(
             bucket=hash_bucket(["hotel_id"], REPORT_BUCKETS),
         )
 
-    return _start(counts, checkpoint, handle, output_mode="update")
+    return _start(counts, checkpoint, handle, output_mode="update", trigger=trigger)
 
 
 def read_report_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -194,7 +209,9 @@ def read_report_table(spark: SparkSession, table_path: str) -> DataFrame:
     return read_latest_table(spark, table_path, report.REPORT_COLUMNS)
 
 
-def weather_arrivals(messages: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def weather_arrivals(
+    messages: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Count weather messages per UTC arrival day, with rejected and late ones.
 
     A message is late when its day, read leniently, lies more than two days before its arrival
@@ -221,7 +238,7 @@ def weather_arrivals(messages: DataFrame, table_path: str, checkpoint: str) -> S
             bucket=F.date_format("arrival_day", "yyyy"),
         )
 
-    return _start(counts, checkpoint, handle, output_mode="update")
+    return _start(counts, checkpoint, handle, output_mode="update", trigger=trigger)
 
 
 def read_arrivals_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -230,8 +247,12 @@ def read_arrivals_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def on_time_weather(
-    messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
+    messages: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    checkpoint: str,
     allowance_days: int = ON_TIME_DAYS,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep a daily weather table of readings that arrived within ``allowance_days`` of their day.
 
@@ -261,7 +282,7 @@ def on_time_weather(
         )
         batch.unpersist()
 
-    return _start(messages, checkpoint, handle)
+    return _start(messages, checkpoint, handle, trigger=trigger)
 
 
 def weekly_warm_days(weather: DataFrame) -> DataFrame:
