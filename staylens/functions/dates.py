@@ -64,7 +64,9 @@ def date_form(text: Column | str) -> Column:
 
 
 def batch_timestamp(run_time: dt.datetime | str | Column | None = None) -> Column:
-    """The run time as ``yyyy-MM-dd HH:mm:ss.f`` text, fraction trimmed of trailing zeros to one digit.
+    """The run time as ``yyyy-MM-dd HH:mm:ss.f`` text.
+
+    The fraction keeps its digits but loses trailing zeros, down to one digit.
 
     ``None`` means the current time, evaluated once per query so that every row shows the same
     value. A ``datetime`` without time zone is taken in the session time zone.

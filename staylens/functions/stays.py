@@ -60,7 +60,10 @@ def _col(c: Column | str) -> Column:
 
 
 def stay_nights(check_in: Column | str, check_out: Column | str) -> Column:
-    """Calendar days from check-in to check-out, both read leniently; negative allowed, null if either is unreadable."""
+    """Calendar days from check-in to check-out, both read leniently.
+
+    Negative values are allowed; the result is null when either day is missing or unreadable.
+    """
     return F.datediff(lenient_date(check_out), lenient_date(check_in))
 
 
@@ -98,7 +101,9 @@ def class_count_columns() -> list[str]:
 
 
 def most_popular(counts: dict[int, Column | str] | None = None) -> Column:
-    """Label of the class with the largest count, ties going to the first in :data:`POPULARITY_TIE_ORDER`.
+    """Label of the class with the largest count.
+
+    Ties go to the first class in :data:`POPULARITY_TIE_ORDER`.
 
     ``counts`` maps class id to its count column and defaults to the report's column names.
     """

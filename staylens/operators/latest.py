@@ -62,7 +62,7 @@ def latest_hotels(
 
 
 def latest_weather(weather_messages: DataFrame, with_position: bool = False) -> DataFrame:
-    """The daily weather table: each (hotel, day text)'s non-rejected reading with the highest (partition, offset).
+    """The daily weather table: per (hotel, day text), the accepted reading with the highest position.
 
     Readings are never averaged; NaN, zero and negative values are kept.
     """
@@ -87,7 +87,7 @@ def keyed_messages(parsed: DataFrame, keys: Sequence[str], values: Sequence[str]
 def latest_from_keyed(
     keyed: DataFrame, keys: Sequence[str], values: Sequence[str], keep_order: bool = False
 ) -> DataFrame:
-    """The last-write-wins table from :func:`keyed_messages`: the non-null keys and their latest values."""
+    """The last-write-wins table from :func:`keyed_messages`: non-null keys and their latest values."""
     out = [F.col(f"_latest.{c}").alias(c) for c in values]
     if keep_order:
         out += [F.col(f"_latest.{c}").alias(c) for c in ORDER_COLUMNS]

@@ -41,7 +41,8 @@ def with_stay_type(df: DataFrame, check_in: str = "srch_ci", check_out: str = "s
 def classify_stays(bookings: DataFrame) -> DataFrame:
     """Stay class id and label of every booking row."""
     typed = with_stay_type(bookings.select("id", "srch_ci", "srch_co"))
-    return typed.select("id", "srch_ci", "srch_co", "stay_type", stay_label("stay_type").alias("label"))
+    label = stay_label("stay_type").alias("label")
+    return typed.select("id", "srch_ci", "srch_co", "stay_type", label)
 
 
 def typed_bookings(bookings: DataFrame) -> DataFrame:
