@@ -48,10 +48,5 @@ def hotel_weather(weather: DataFrame, hotels: DataFrame) -> DataFrame:
 
 
 def write_hotel_weather(df: DataFrame, path: str) -> None:
-    """Write the joined hotel-weather table partitioned by hotel country.
-
-    The ``rebalance`` hint shuffles rows by country so that a task writes few country folders
-    instead of one small file into each, and lets adaptive execution split a country that holds a
-    large share of the rows over several tasks.
-    """
-    write_table(df.hint("rebalance", "country"), path, partition_by=["country"])
+    """Write the joined hotel-weather table partitioned by hotel country (rebalanced by country)."""
+    write_table(df, path, partition_by=["country"])

@@ -30,7 +30,14 @@ def write_table(
     partition_by: list[str] | None = None,
     mode: str = "errorifexists",
 ) -> None:
-    """Write a table as parquet, optionally partitioned by columns."""
+    """Write a table as parquet, optionally partitioned by columns.
+
+    A partitioned write first rebalances rows by the partition columns, so each task writes few
+    partition folders instead of one small file into each, and adaptive execution splits a
+    partition value that holds a large share of the rows over several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
