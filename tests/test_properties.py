@@ -139,3 +139,54 @@ def test_latest_tables_ignore_row_order_and_partitioning(spark, data_root):
         messages = read(spark, folder)
         shuffled = messages.repartition(7, F.rand(seed=3)).sortWithinPartitions(F.rand(seed=5))
         assert spark_rows(build(shuffled)) == spark_rows(build(messages.coalesce(1)))
+
+
+# Hotel lines built from pieces that exercise the repair: commas in names and addresses,
+# missing or non-numeric coordinates, empty geohashes, bad ids. Made up for the test.
+_piece = st.sampled_from(["Inn", "Harbor, The", "Main St", "12 Elm St,7", "A, B, C", "", " x ", "NA", "5", "-3.5"])
+_number = st.sampled_from(["25", "-3.5", "1e3", "NA", "", " 7 ", "NaN", "x"])
+hotel_line = st.builds(
+    lambda i, name, country, city, addr, lon, lat, gh: ",".join([i, name, country, city, addr, lon, lat, gh]),
+    st.sampled_from(["12", "+7", "x2000", "", "99999999999999999999"]),
+    _piece, st.sampled_from(["PL", "A,B"]), _piece, _piece, _number, _number,
+    st.sampled_from(["u3k6v", "", "gh\r"]),
+)
+
+
+def model_hotel(line: str):
+    """The hotel rule in plain Python: (id, name, country, city, address, lon, lat, geohash) or None."""
+    if line is None or line == "":
+        return None
+    parts = line.split(",", 7)
+    if len(parts) < 8:
+        return None
+    if not re.fullmatch(r"[+-]?[0-9]+", parts[0]) or not -(2**63) <= int(parts[0]) < 2**63:
+        return None
+    lon, lat = model_number(parts[5]), model_number(parts[6])
+    if lon is not None and lat is not None:
+        return (int(parts[0]), parts[1], parts[2], parts[3], parts[4], lon, lat, parts[7])
+    t = line.split(",")
+    lon, lat = model_number(t[-3]), model_number(t[-2])
+    if lon is None or lat is None:
+        return None
+    return (int(parts[0]), parts[1], parts[2], parts[3], parts[4] + t[-4], lon, lat, t[-1])
+
+
+@SETTINGS
+@given(st.lists(hotel_line, min_size=1, max_size=40))
+def test_hotel_lines_follow_the_rule(spark, lines):
+    from conftest import topic
+
+    from staylens.operators.records import HOTEL_COLUMNS, parse_hotels
+
+    t = topic(spark, [(0, i, f"header\n{line}\n") for i, line in enumerate(lines)])
+    got = {r["offset"]: r for r in parse_hotels(t).collect()}
+    for i, line in enumerate(lines):
+        want = model_hotel(line)
+        row = got[i]
+        if want is None:
+            assert row["rejected"], line
+            continue
+        assert not row["rejected"], line
+        values = tuple(row[c] for c in HOTEL_COLUMNS)
+        assert all(_same(a, b) for a, b in zip(values, want)), (line, values, want)
