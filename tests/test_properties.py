@@ -190,3 +190,38 @@ def test_hotel_lines_follow_the_rule(spark, lines):
         assert not row["rejected"], line
         values = tuple(row[c] for c in HOTEL_COLUMNS)
         assert all(_same(a, b) for a, b in zip(values, want)), (line, values, want)
+
+
+weather_value = st.builds(
+    lambda i, d, tmp, tail: f"{i},{d},{tmp}{tail}",
+    st.sampled_from(["12", " 12", "+3", "x", "", "hotel_id"]),
+    st.sampled_from(["2016-01-05", "2016-1-5", "", "wthr_date"]),
+    st.sampled_from(["5.2", "-0.0", "0", "NaN", "", "avg_tmp", " 7 ", "1e2"]),
+    st.sampled_from(["", ",1", "\r\n", ","]),
+)
+
+
+def model_weather(value: str):
+    parts = value.split(",", 2)
+    if len(parts) < 3 or not re.fullmatch(r"[+-]?[0-9]+", parts[0]):
+        return None
+    tmp = model_number(parts[2])
+    return None if tmp is None else (int(parts[0]), parts[1], tmp)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(weather_value, st.just("no commas")), min_size=1, max_size=40))
+def test_weather_messages_follow_the_rule(spark, values):
+    from conftest import topic
+
+    from staylens.operators.records import parse_weather
+
+    got = {r["offset"]: r for r in parse_weather(topic(spark, [(0, i, v) for i, v in enumerate(values)])).collect()}
+    for i, value in enumerate(values):
+        want, row = model_weather(value), got[i]
+        if want is None:
+            assert row["rejected"], value
+        else:
+            assert not row["rejected"], value
+            have = (row["hotel_id"], row["wthr_date"], row["avg_tmp"])
+            assert all(_same(a, b) for a, b in zip(have, want)), (value, have, want)
