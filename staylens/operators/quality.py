@@ -22,8 +22,9 @@ from staylens.functions.text import (
 )
 from staylens.operators.records import HOTEL_FIELD_COUNT, WEATHER_FIELD_COUNT
 
-# Accuracy of the quantile sketch; its rank error is at most stays / accuracy.
-QUANTILE_ACCURACY = 10000
+# Accuracy of the quantile sketch: its rank error is at most stays / accuracy, ten times inside a
+# 1% rank bound, with summaries a tenth the size of Spark's default accuracy.
+QUANTILE_ACCURACY = 1000
 
 
 def hotel_reject_reason(value: Column | str = "value") -> Column:
