@@ -54,7 +54,9 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
-        conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
+        conf_dir = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+            "spark.checkpoint.dir", None
+        )
         if not conf_dir:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
         sc.setCheckpointDir(conf_dir)

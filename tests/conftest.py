@@ -20,7 +20,6 @@ time.tzset()
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="staylens-test-checkpoints-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("staylens-tests")
@@ -28,12 +27,12 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", checkpoints)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Use the checkpoint folder the environment names; only when there is none, take a fresh one.
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(checkpoints)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="staylens-test-checkpoints-"))
     yield session
     session.stop()
 
