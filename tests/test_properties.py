@@ -37,7 +37,8 @@ integer_text = st.one_of(
 )
 
 
-def model_date(text: str | None) -> dt.date | None:
+def _date_ordinal(text: str | None) -> int | None:
+    """Proleptic Gregorian day number of the lenient date, possibly below 1 (before year 1)."""
     if text is None:
         return None
     m = re.match(r"[ \t]*([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})(?![0-9])", text)
@@ -46,14 +47,26 @@ def model_date(text: str | None) -> dt.date | None:
     y, mo, d = (int(g) for g in m.groups())
     if y < 1:
         return None
-    months = (y * 12) + (mo - 1)
-    first = dt.date(months // 12, months % 12 + 1, 1) if months // 12 >= 1 else None
-    if first is None:
-        return None
-    try:
-        return first + dt.timedelta(days=d - 1)
-    except OverflowError:
-        return None
+    months = y * 12 + (mo - 1)
+    year, month = months // 12, months % 12 + 1
+    # Python dates cover years 1-9999 only; shift by 400-year cycles (146097 days each) to count.
+    cycles = 0
+    while year < 1:
+        year, cycles = year + 400, cycles - 1
+    while year > 9999:
+        year, cycles = year - 400, cycles + 1
+    return dt.date(year, month, 1).toordinal() + cycles * 146097 + d - 1
+
+
+def model_date(text: str | None) -> dt.date | None:
+    ordinal = _date_ordinal(text)
+    return None if ordinal is None else dt.date.fromordinal(ordinal)
+
+
+def _representable(text: str | None) -> bool:
+    # Python dates run from year 1 to 9999; texts whose date falls outside cannot be compared here.
+    ordinal = _date_ordinal(text)
+    return ordinal is None or 1 <= ordinal <= dt.date.max.toordinal()
 
 
 def model_number(text: str | None) -> float | None:
@@ -95,6 +108,7 @@ def _same(a, b):
 @SETTINGS
 @given(st.lists(st.one_of(day_text, day_like, st.none()), min_size=1, max_size=60))
 def test_lenient_date_follows_the_rule(spark, texts):
+    texts = [t for t in texts if _representable(t)] or [None]
     got = _values(spark, texts, lenient_date)
     assert got == [model_date(t) for t in texts]
 
