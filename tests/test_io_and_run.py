@@ -1,4 +1,7 @@
-"""CSV folders in and out, year-folder pruning, and the end-to-end report run with strict mode."""
+"""CSV folders in and out, year-folder pruning, and the end-to-end report run with strict mode.
+
+Bookings, hotels and readings built here are made up for the test, some deliberately malformed.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Batch merges and streaming jobs: same tables as the batch builders, idempotent, restartable."""
+"""Batch merges and streaming jobs: same tables as the batch builders, idempotent, restartable.
+
+Messages and bookings built here are made up for the test, some deliberately malformed.
+"""
 
 from __future__ import annotations
 

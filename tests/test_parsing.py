@@ -1,4 +1,7 @@
-"""Edge cases of message parsing: record lines, fields, numbers, hotel repair and weather messages."""
+"""Edge cases of message parsing: record lines, fields, numbers, hotel repair and weather messages.
+
+Every message and booking below is made up for the test; many are deliberately malformed.
+"""
 
 from __future__ import annotations
 
@@ -198,6 +201,7 @@ def test_cast_bookings_flags_unreadable_rows(spark):
 
 
 def test_decode_replaces_invalid_bytes(spark):
+    # Deliberately invalid UTF-8, made up for the test.
     df = spark.createDataFrame([(bytearray(b"a\xffb\r\n"),), (None,)], "value binary")
     got = [r[0] for r in df.select(F.make_valid_utf8(F.col("value").cast("string"))).collect()]
     assert got == ["a�b\r\n", None]

@@ -1,4 +1,7 @@
-"""Stay classes, warm check-in matching, most popular class, and the report against its SQL."""
+"""Stay classes, warm check-in matching, most popular class, and the report against its SQL.
+
+Bookings and readings built here are made up for the test.
+"""
 
 from __future__ import annotations
 
