@@ -9,7 +9,7 @@ import os
 
 import pytest
 from compare import spark_rows
-from conftest import bookings, topic
+from builders import bookings, topic
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 

@@ -6,7 +6,7 @@ Messages and bookings built here are made up for the test, some deliberately mal
 from __future__ import annotations
 
 from compare import spark_rows
-from conftest import bookings, topic
+from builders import bookings, topic
 from pyspark.sql import functions as F
 
 from staylens.operators import latest, report, stays

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import bookings, topic
+from builders import bookings, topic
 from pyspark.sql import functions as F
 
 from staylens.functions.text import is_id, lenient_integer, to_number

@@ -189,7 +189,7 @@ def model_hotel(line: str):
 @SETTINGS
 @given(st.lists(hotel_line, min_size=1, max_size=40))
 def test_hotel_lines_follow_the_rule(spark, lines):
-    from conftest import topic
+    from builders import topic
 
     from staylens.operators.records import HOTEL_COLUMNS, parse_hotels
 
@@ -226,7 +226,7 @@ def model_weather(value: str):
 @SETTINGS
 @given(st.lists(st.one_of(weather_value, st.just("no commas")), min_size=1, max_size=40))
 def test_weather_messages_follow_the_rule(spark, values):
-    from conftest import topic
+    from builders import topic
 
     from staylens.operators.records import parse_weather
 

@@ -9,7 +9,7 @@ import datetime as dt
 
 import pytest
 from compare import diff, duck_rows, duckdb_on, spark_rows
-from conftest import bookings, topic
+from builders import bookings, topic
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import batch_timestamp, lenient_date
