@@ -211,3 +211,25 @@ def test_publish_tables_writes_every_table(spark, data_root, workdir):
     assert spark.read.parquet(paths["hotel_weather"]).count() == dimensions.latest_weather(spark, folder).count()
     assert spark.read.parquet(paths["hotel_history"]).where("is_current").count() == hotels.count()
     assert spark.read.parquet(paths["quarantine"]).count() > 0
+
+
+def test_topic_source_needs_exactly_one_kind():
+    with pytest.raises(ValueError):
+        TopicSource(topic="hotels")
+    with pytest.raises(ValueError):
+        TopicSource(topic="hotels", servers="broker:9092", path="/some/dump")
+    with pytest.raises(ValueError):
+        TopicSource(servers="broker:9092")
+    assert TopicSource(topic="hotels", servers="broker:9092").options == {}
+
+
+def test_kafka_read_has_topic_columns_or_names_the_missing_connector(spark):
+    from staylens.sources.topics import TOPIC_COLUMNS, scan_topic
+
+    # Declaring the read connects to nothing; without the Kafka connector it fails at once.
+    try:
+        df = scan_topic(spark, TopicSource(topic="hotels", servers="localhost:1"))
+    except Exception as exc:
+        assert "kafka" in str(exc).lower()
+    else:
+        assert df.columns == TOPIC_COLUMNS
