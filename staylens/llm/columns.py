@@ -27,3 +27,19 @@ def held_out_by(remainder: int, parts: int) -> Column:
 def if_small(narrow: DataFrame) -> DataFrame:
     """A table of ids for a join: broadcast when counted small enough, else left to a shuffle join."""
     return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
+
+
+def join_spread(many: DataFrame, few: DataFrame, keys: list[str], deal_by: str) -> DataFrame:
+    """Inner join of ``many`` rows to ``few``, which has one row per key, with frequent keys dealt out.
+
+    Keys with more than a ten-thousandth of the rows (and more than 100) are at most 10,000; this
+    bounded list is broadcast, their rows are dealt over several tasks by ``deal_by`` and their row
+    of ``few`` is repeated for each. ``many`` is read twice more to find them, so it should be stored.
+    """
+    together = max(100, many.count() // 10_000)
+    frequent = many.groupBy(*keys).count().where(F.col("count") > together)
+    frequent = F.broadcast(frequent.select(*keys, F.ceil(F.col("count") / together).alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    many = many.join(frequent, keys, "left").withColumn("_part", F.pmod(F.xxhash64(deal_by), parts)).drop("_parts")
+    few = few.join(frequent, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    return many.join(few.withColumn("_part", F.col("_part").cast("long")), [*keys, "_part"]).drop("_part")

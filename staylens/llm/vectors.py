@@ -171,9 +171,13 @@ def sums_per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class GramCounts:
-    """Counts of integer codes, merged as they come so that memory follows the distinct codes."""
+    """Counts of integer codes, merged as they come so that memory follows the distinct codes.
 
-    def __init__(self, merge_at: int = 1 << 20) -> None:
+    With ``drop_single``, each merge also forgets codes seen once, which bounds memory where most are.
+    """
+
+    def __init__(self, merge_at: int = 1 << 20, drop_single: bool = False) -> None:
+        self.drop_single = drop_single
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
         self.held, self.merge_at = 0, merge_at
 
@@ -183,6 +187,8 @@ class GramCounts:
         self.held += len(found)
         if self.held > self.merge_at:
             found, counts = self.merged()
+            if self.drop_single:
+                found, counts = found[counts > 1], counts[counts > 1]
             self.parts, self.held = [(found, counts)], len(found)
             self.merge_at = max(self.merge_at, 2 * self.held)
 
