@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A side of a join is broadcast only when it is counted to have at most so many (narrow) rows.
@@ -43,3 +43,18 @@ def join_spread(many: DataFrame, few: DataFrame, keys: list[str], deal_by: str)
     many = many.join(frequent, keys, "left").withColumn("_part", F.pmod(F.xxhash64(deal_by), parts)).drop("_parts")
     few = few.join(frequent, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
     return many.join(few.withColumn("_part", F.col("_part").cast("long")), [*keys, "_part"]).drop("_part")
+
+
+def numbered(rows: DataFrame, by: list[str], order: list[str], into: str) -> DataFrame:
+    """``rows`` with a gapless number from 0 within each value of ``by``, however many rows share it.
+
+    Rows are stored once and numbered within the stored partition they lie in; the counts of the
+    partitions before are then added. No task sorts more rows than one partition holds.
+    """
+    rows = rows.withColumn("_segment", F.spark_partition_id()).checkpoint()
+    counts = rows.groupBy(*by, "_segment").agg(F.count("*").alias("_count"))
+    so_far = Window.partitionBy(*by).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(*by, "_segment", F.coalesce(F.sum("_count").over(so_far), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*by, "_segment").orderBy(*order)) - 1
+    placed = rows.withColumn("_place", place).join(before, [*by, "_segment"])
+    return placed.withColumn(into, F.col("_before") + F.col("_place")).drop("_segment", "_place", "_before")
