@@ -58,3 +58,9 @@ def numbered(rows: DataFrame, by: list[str], order: list[str], into: str) -> Dat
     place = F.row_number().over(Window.partitionBy(*by, "_segment").orderBy(*order)) - 1
     placed = rows.withColumn("_place", place).join(before, [*by, "_segment"])
     return placed.withColumn(into, F.col("_before") + F.col("_place")).drop("_segment", "_place", "_before")
+
+
+def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``documents``, unchanged but for the rows whose doc_id is in ``dropped``."""
+    dropped = dropped.select("doc_id").distinct().checkpoint()
+    return documents.join(if_small(dropped), "doc_id", "left_anti").select(*documents.columns)
