@@ -42,7 +42,7 @@ def _prefix_length(n: int) -> int:
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = GramCounts(merge_at=1 << 22, drop_single=True)
+    counts = GramCounts(drop_single=True)
     for batch in batches:
         for chunk in chunks(batch.column(0)):
             spans = words(chunk)
