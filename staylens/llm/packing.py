@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,33 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
+_ALNUM = np.zeros(256, bool)
+_ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+_MARK = np.zeros(256, bool)
+_MARK[[c for c in range(33, 127) if not _ALNUM[c] and c != ord("'")]] = True
+
+
+def _token_cuts(data: np.ndarray) -> np.ndarray:
+    """Bytes between a letter or digit and a punctuation mark, where the tokenizer always splits.
+
+    Apostrophes are no such place, as they can belong to a contraction; nor are characters beyond
+    Latin-1 letters, which may be of either kind.
+    """
+    follows = np.concatenate((data[1:], [0]))
+    accented = (data == 0xC3) & (follows != 0x97) & (follows != 0xB7)  # first byte of a Latin-1 letter
+    begins = _ALNUM[data] | accented
+    ends = _ALNUM[data] | np.concatenate(([False], accented[:-1]))
+    mark = _MARK[data]
+    cuts = np.zeros(len(data), bool)
+    cuts[1:] = (ends[:-1] & mark[1:]) | (mark[:-1] & begins[1:])
+    return cuts
+
+
 class WordTokens:
     """Token ids of texts, each distinct word encoded once.
 
-    For tokenizers that drop white space and never join what it separates.
+    For tokenizers that ignore the case of A-Z, drop white space and never join letters or digits with
+    punctuation marks or across white space.
     """
 
     def __init__(self, path: str, most_words: int = 1 << 19) -> None:
@@ -38,37 +62,40 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)
-        self.start, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.known = np.full(1, 2**64 - 1, np.uint64)  # no word's hash lies beyond the last
+        self.start, self.length = np.zeros(1, np.int64), np.zeros(1, np.int64)
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
 
     def _learn(self, chunk: Chunk, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
         data = chunk.data.tobytes()
         new = [data[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        length = np.array([len(e) for e in encoded], np.int64)
+        length = np.fromiter(map(len, encoded), np.int64, len(encoded))
         total = int(length.sum())
         if self.used + total > len(self.ids):
             self.ids = np.concatenate((self.ids[: self.used], np.zeros(self.used + 2 * total, np.uint32)))
-        self.ids[self.used : self.used + total] = np.fromiter((i for e in encoded for i in e), np.uint32, total)
-        known = np.concatenate((self.known, hashes))
-        order = np.argsort(known, kind="stable")
-        start = np.concatenate((self.start, self.used + np.cumsum(length) - length))
-        self.known, self.start, self.length = known[order], start[order], np.concatenate((self.length, length))[order]
+        self.ids[self.used : self.used + total] = np.fromiter(chain.from_iterable(encoded), np.uint32, total)
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.start = np.insert(self.start, at, self.used + np.cumsum(length) - length)
+        self.length = np.insert(self.length, at, length)
         self.used += total
 
     def encode(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a chunk's texts in order, and where each text's begin (one more at the end)."""
-        spans = words(chunk)
+        spans = words(chunk, _token_cuts(chunk.data))
         if not len(spans.starts):
             return np.zeros(0, np.uint32), np.zeros(len(spans.first), np.int64)
-        hashes, first, each = np.unique(word_hashes(chunk, spans, lower=False), return_index=True, return_inverse=True)
+        hashes = word_hashes(chunk, spans)
         if len(self.known) > self.most_words:
             self._forget()
-        new = ~np.isin(hashes, self.known)
-        if new.any():
-            self._learn(chunk, spans.starts[first[new]], spans.ends[first[new]], hashes[new])
-        at = np.searchsorted(self.known, hashes)[each]
+        at = np.searchsorted(self.known, hashes)
+        unknown = np.flatnonzero(self.known[at] != hashes)
+        if len(unknown):
+            new, first = np.unique(hashes[unknown], return_index=True)
+            first = unknown[first]
+            self._learn(chunk, spans.starts[first], spans.ends[first], new)
+            at = np.searchsorted(self.known, hashes)
         length = self.length[at]
         ends = np.concatenate(([0], np.cumsum(length)))
         ids = self.ids[np.repeat(self.start[at] - ends[:-1], length) + np.arange(ends[-1])]

@@ -85,8 +85,11 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def words(chunk: Chunk) -> Words:
-    """Runs of bytes other than space, tab, line feed, vertical tab, form feed and return."""
+def words(chunk: Chunk, cuts: np.ndarray | None = None) -> Words:
+    """Runs of bytes other than space, tab, line feed, vertical tab, form feed and return.
+
+    ``cuts`` may mark bytes at which a new word begins in any case.
+    """
     data, offsets = chunk.data, chunk.offsets
     if not len(data):
         empty = np.zeros(0, np.int64)
@@ -94,6 +97,8 @@ def words(chunk: Chunk) -> Words:
     inside = ~_IS_SPACE[data]
     cut = np.zeros(len(data) + 1, bool)  # a text's end also ends its last word
     cut[offsets] = True
+    if cuts is not None:
+        cut[:-1] |= cuts
     before = np.concatenate(([False], inside[:-1]))
     after = np.concatenate((inside[1:], [False]))
     starts = np.flatnonzero(inside & (~before | cut[:-1]))
