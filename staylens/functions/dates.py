@@ -69,12 +69,15 @@ def batch_timestamp(run_time: dt.datetime | str | Column | None = None) -> Colum
     The fraction keeps its digits but loses trailing zeros, down to one digit.
 
     ``None`` means the current time, evaluated once per query so that every row shows the same
-    value. A ``datetime`` without time zone is taken in the session time zone.
+    value. A ``datetime`` without time zone is taken in the session time zone; one with a zone is shown in it.
     """
     if run_time is None:
         ts = F.current_timestamp()
     elif isinstance(run_time, Column):
         ts = run_time
+    elif isinstance(run_time, dt.datetime) and run_time.tzinfo:
+        since = run_time - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        ts = F.timestamp_micros(F.lit(since // dt.timedelta(microseconds=1)))
     elif isinstance(run_time, dt.datetime):
         ts = F.lit(run_time.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
     else:

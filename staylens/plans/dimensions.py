@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.functions.stays import is_warm
 from staylens.operators import latest, stays
@@ -48,5 +49,9 @@ def hotel_weather(weather: DataFrame, hotels: DataFrame) -> DataFrame:
 
 
 def write_hotel_weather(df: DataFrame, path: str) -> None:
-    """Write the joined hotel-weather table partitioned by hotel country (rebalanced by country)."""
-    write_table(df, path, partition_by=["country"])
+    """Write the joined hotel-weather table in one folder per hotel country.
+
+    The folders are named after a copy of the country, as a folder name cannot tell an empty text
+    from a missing one, or ``007`` from 7. The files keep ``country`` as it is.
+    """
+    write_table(df.withColumn("country_folder", F.col("country")), path, partition_by=["country_folder"])

@@ -36,11 +36,12 @@ BOOKING_COLUMNS = [
 DEFAULT_SEPARATOR = ";"
 
 
-def csv_read_options(sep: str = DEFAULT_SEPARATOR, multiline: bool = False) -> dict[str, str]:
+def csv_read_options(sep: str = DEFAULT_SEPARATOR, multiline: bool = True) -> dict[str, str]:
     """Reader options for booking files: header line, all text, nothing trimmed, empty field is null.
 
-    ``multiline`` allows quoted values that hold line breaks. It makes every file one task, so it
-    is off by default to keep large files splittable.
+    A quoted value may hold the separator, line breaks and doubled quotes. Files whose headers differ
+    raise an error instead of having their columns mixed up. Reading line breaks makes every file one
+    task; turn ``multiline`` off for large files of producers that never quote line breaks.
     """
     return {
         "sep": sep,
@@ -49,6 +50,8 @@ def csv_read_options(sep: str = DEFAULT_SEPARATOR, multiline: bool = False) -> d
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "multiLine": "true" if multiline else "false",
+        "escape": '"',
+        "enforceSchema": "false",
         "encoding": "UTF-8",
         "mode": "PERMISSIVE",
         "pathGlobFilter": "*.csv",
@@ -56,7 +59,7 @@ def csv_read_options(sep: str = DEFAULT_SEPARATOR, multiline: bool = False) -> d
 
 
 def scan_delimited(
-    spark: SparkSession, path: str, sep: str = DEFAULT_SEPARATOR, multiline: bool = False
+    spark: SparkSession, path: str, sep: str = DEFAULT_SEPARATOR, multiline: bool = True
 ) -> DataFrame:
     """Read a folder of separated files with a header; columns named and ordered as in the header.
 
@@ -70,19 +73,13 @@ def scan_year_slice(
     root: str,
     year: int,
     sep: str = DEFAULT_SEPARATOR,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read only the ``*.csv`` files of the ``year=<year>`` folder under ``root``.
 
-    The filter is on the partition column, so Spark prunes every other year folder before reading
-    (the plan shows it under ``PartitionFilters``). The ``year`` column is dropped.
+    Other folders are not listed, so their files' headers have no say in this year's columns.
     """
-    return (
-        spark.read.options(**csv_read_options(sep, multiline))
-        .csv(root)
-        .where(F.col("year") == F.lit(int(year)))
-        .drop("year")
-    )
+    return spark.read.options(**csv_read_options(sep, multiline)).csv(f"{root.rstrip('/')}/year={int(year)}")
 
 
 def year_slice(bookings: DataFrame, year: int) -> DataFrame:

@@ -11,7 +11,12 @@ from staylens.sources.bookings import DEFAULT_SEPARATOR
 
 def csv_write_options(sep: str = DEFAULT_SEPARATOR) -> dict[str, str]:
     """Writer options for ``;``-separated reports with a header line in every file."""
-    return {"sep": sep, "header": "true", "encoding": "UTF-8"}
+    return {
+        "sep": sep,
+        "header": "true",
+        "encoding": "UTF-8",
+        "escape": '"',
+    }
 
 
 def write_report_csv(df: DataFrame, path: str, sep: str = DEFAULT_SEPARATOR) -> None:
@@ -21,7 +26,7 @@ def write_report_csv(df: DataFrame, path: str, sep: str = DEFAULT_SEPARATOR) ->
 
 def read_report_csv(spark: SparkSession, path: str, sep: str = DEFAULT_SEPARATOR) -> DataFrame:
     """Read a written report back, every column as text."""
-    return spark.read.options(sep=sep, header="true", inferSchema="false").csv(path)
+    return spark.read.options(**csv_write_options(sep), inferSchema="false", multiLine="true").csv(path)
 
 
 def write_table(
@@ -44,6 +49,12 @@ def write_table(
     writer.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store the path names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def shared_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -21,7 +21,7 @@ from staylens.sources.topics import TopicSource
 
 
 def _write_booking_csv(df, path):
-    df.write.options(sep=";", header="true", ignoreLeadingWhiteSpace="false",
+    df.write.options(sep=";", header="true", escape='"', ignoreLeadingWhiteSpace="false",
                      ignoreTrailingWhiteSpace="false").partitionBy("year").csv(path)
 
 
@@ -49,7 +49,7 @@ def test_year_slice_reads_one_folder(spark, workdir):
     assert sliced.columns == BOOKING_COLUMNS
     assert sorted(r["id"] for r in sliced.collect()) == ["2", "3"]
     plan = sliced._sc._jvm.PythonSQLUtils.explainString(sliced._jdf.queryExecution(), "formatted")
-    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    assert "year=2016" in plan and "year=2015" not in plan
 
 
 def test_report_csv_fails_if_folder_exists_and_round_trips(spark, workdir):

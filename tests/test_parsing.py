@@ -53,16 +53,16 @@ def test_split_fields_keeps_remainder_and_quotes(spark):
 
 
 def test_empty_missing_and_well_formed_hotel_lines(spark):
-    t = topic(spark, [(0, 1, "h\n\n"), (0, 2, None), (0, 3, "h\n12,hotel,blr,minsk,address house,25,12,ggwc\n")])
+    t = topic(spark, [(0, 1, "h\n\n"), (0, 2, None), (0, 3, "h\n4711,Sea View,PT,Porto,Rua Nova 3,-8.61,41.15,ez3f5\n")])
     got = _by_offset(records.parse_hotels(t))
     assert got[1]["rejected"] and got[1]["hotel_id"] is None
     assert got[2]["rejected"]
     good = got[3]
     assert not good["rejected"]
     assert (good["hotel_id"], good["name"], good["country"], good["city"], good["address"]) == (
-        12, "hotel", "blr", "minsk", "address house"
+        4711, "Sea View", "PT", "Porto", "Rua Nova 3"
     )
-    assert (good["longitude"], good["latitude"], good["geoHash"]) == (25.0, 12.0, "ggwc")
+    assert (good["longitude"], good["latitude"], good["geoHash"]) == (-8.61, 41.15, "ez3f5")
     assert good["repaired"] is False and good["extra_commas"] == 0
 
 
