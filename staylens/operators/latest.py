@@ -101,7 +101,7 @@ def keyed_counts(keyed: DataFrame, key: str) -> DataFrame:
     """One row: all messages, rejected messages (the null-key group), and the number of keys."""
     rejected = F.col(key).isNull()
     return keyed.agg(
-        F.sum("messages").cast("bigint").alias("messages"),
+        F.coalesce(F.sum("messages"), F.lit(0)).cast("bigint").alias("messages"),
         F.coalesce(F.sum(F.when(rejected, F.col("messages"))), F.lit(0)).cast("bigint").alias(
             "rejected"
         ),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staylens.functions.dates import batch_timestamp, lenient_date
 from staylens.functions.stays import STAY_LABELS, stay_label
 from staylens.operators import latest, report, stays
+from staylens.operators.records import evaluate_once
 from staylens.plans.parsing import year_bookings
 from staylens.sources.tables import read_bookings, read_hotel_topic, read_weather_topic
 
@@ -33,20 +34,29 @@ def _hotels(spark: SparkSession, folder: str, columns: tuple[str, ...] = ("name"
     return latest.latest_hotels(read_hotel_topic(spark, folder), columns=columns)
 
 
+def _splittable(table: DataFrame) -> DataFrame:
+    """A per-key table for a join with single bookings.
+
+    Its aggregate would lend the join its partitioning, and Spark then cannot split a very frequent
+    key over several tasks. Behind a generator the join gets a shuffle of its own, which it can split.
+    """
+    return evaluate_once(table, [F.col(c) for c in table.columns])
+
+
 def join_checkin_weather(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Typed bookings of a year with the latest reading of their hotel on their exact check-in text."""
-    return stays.join_checkin_weather(_typed_year(spark, folder, year), _weather(spark, folder))
+    return stays.join_checkin_weather(_typed_year(spark, folder, year), _splittable(_weather(spark, folder)))
 
 
 def mark_stays(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The marked stays of a year: bookings whose check-in day was warm, with temperature and class."""
-    return stays.mark_stays(_typed_year(spark, folder, year), _weather(spark, folder))
+    return stays.mark_stays(_typed_year(spark, folder, year), _splittable(_weather(spark, folder)))
 
 
 def join_hotel_name(spark: SparkSession, folder: str) -> DataFrame:
     """Every typed booking with its hotel's current name; unknown hotels keep a null name."""
     typed = stays.typed_bookings(read_bookings(spark, folder)).select("id", "hotel_id")
-    return report.join_hotel_name(typed, _hotels(spark, folder))
+    return report.join_hotel_name(typed, _splittable(_hotels(spark, folder)))
 
 
 def stay_counts(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -83,6 +93,26 @@ def hotel_stay_report(
     return report.stay_report(stay_counts(spark, folder, year), _hotels(spark, folder), run_time)
 
 
+def hotel_stay_report_as_of(
+    spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, run_time: dt.datetime | None = None
+) -> DataFrame:
+    """The hotel stay report labelled with a given time, so that runs over the same inputs are equal.
+
+    Without ``run_time`` it is the time of the latest message of either topic. It is shown in UTC,
+    whatever the session's time zone, with milliseconds but without their trailing zeros.
+    """
+    if run_time is None:
+        topics = (read_hotel_topic(spark, folder), read_weather_topic(spark, folder))
+        latest = topics[0].select("timestamp").unionAll(topics[1].select("timestamp"))
+        micros = latest.agg(F.unix_micros(F.max("timestamp"))).first()[0] or 0
+        run_time = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+    if run_time.tzinfo:
+        run_time = run_time.astimezone(dt.timezone.utc)
+    fraction = f"{run_time.microsecond // 1000:03d}".rstrip("0") or "0"
+    label = f"{run_time:%Y-%m-%d %H:%M:%S}.{fraction}"
+    return hotel_stay_report(spark, folder, year, "1970-01-01").withColumn("timestamp", F.lit(label))
+
+
 def preview(
     spark: SparkSession,
     folder: str,
@@ -98,9 +128,9 @@ def top_hotels_by_stays(
     spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, k: int = 10
 ) -> DataFrame:
     """The ``k`` hotels with the most marked stays, ranked, ties to the smaller hotel id."""
-    counts = stay_counts(spark, folder, year).select("hotel_id", "all_cnt")
-    named = report.join_hotel_name(counts, _hotels(spark, folder))
-    return report.top_hotels(named, k)
+    top = report.top_hotels(stay_counts(spark, folder, year), k)
+    named = report.join_hotel_name(top, _hotels(spark, folder))
+    return named.select("rank", "hotel_id", "hotel_name", "all_cnt")
 
 
 def country_stay_report(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:

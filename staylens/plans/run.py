@@ -25,6 +25,7 @@ import argparse
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from staylens.operators import latest, report, stays
 from staylens.plans import monitoring
 from staylens.plans.report import DEFAULT_YEAR, all_years_report
 from staylens.sources.bookings import DEFAULT_SEPARATOR, scan_delimited, scan_year_slice
-from staylens.sources.sinks import csv_write_options, shared_checkpoint_dir, write_report_csv, write_table
+from staylens.sources.sinks import csv_write_options, path_exists, shared_checkpoint_dir, write_report_csv, write_table
 from staylens.sources.topics import TopicSource, scan_topic
 
 
@@ -84,6 +85,9 @@ def run_report(spark: SparkSession, run: ReportRun) -> dict[str, int]:
     outputs hold per-row data and read the inputs again.
     """
     shared_checkpoint_dir(spark)
+    for target in (run.output, run.marked_stays_output, run.quarantine_output):
+        if target and path_exists(spark, target):
+            raise AnalysisException(f"output folder exists: {target}")
     day_counts, hotel_keyed, weather_keyed = _keyed_inputs(spark, run)
     hotels = latest.latest_from_keyed(hotel_keyed, ["hotel_id"], ["name"])
     weather = latest.latest_from_keyed(weather_keyed, ["hotel_id", "wthr_date"], ["avg_tmp"])
@@ -106,10 +110,11 @@ def run_report(spark: SparkSession, run: ReportRun) -> dict[str, int]:
             found = ", ".join(f"{k}: {v}" for k, v in rejected.items())
             raise StrictModeError(f"rejected input rows ({found})")
         out = out.checkpoint(eager=True)
-        unnamed = out.where(F.col("hotel_name").isNull()).limit(5).select("hotel_id").collect()
-        if unnamed:
-            ids = ", ".join(str(r[0]) for r in unnamed)
-            raise StrictModeError(f"reported hotels missing from the hotel topic: {ids}")
+        unnamed = out.where(F.col("hotel_name").isNull()).select("hotel_id")
+        missing = unnamed.count()
+        if missing:
+            ids = ", ".join(str(r[0]) for r in unnamed.orderBy("hotel_id").limit(5).collect())
+            raise StrictModeError(f"{missing} reported hotels missing from the hotel topic, the first: {ids}")
     write_report_csv(out, run.output, run.sep)
     if run.marked_stays_output or run.quarantine_output:
         bookings, hotel_messages, weather_messages = _inputs(spark, run)
