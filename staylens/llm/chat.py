@@ -45,10 +45,11 @@ def reply_paths(messages: DataFrame, most_paths: int = 1) -> DataFrame:
     while reach <= most_steps and not jumps[-1].where(F.col("to").isNotNull()).isEmpty():
         last = jumps[-1]
         next_ = last.select("tree", F.col("message").alias("to"), F.col("to").alias("on"), F.col("steps").alias("more"), F.col("score").alias("rest"))
-        doubled = last.join(next_, ["tree", "to"], "left").select(
+        doubled = last.where(F.col("to").isNotNull()).join(next_, ["tree", "to"], "left").select(
             "tree", "message", F.col("on").alias("to"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("score")
         )
-        jumps.append(doubled.checkpoint())
+        at_root = last.where(F.col("to").isNull()).select(*doubled.columns)
+        jumps.append(doubled.unionAll(at_root).checkpoint())
         reach *= 2
     replied = nodes.select("tree", F.col("parent").alias("message"))
     leaves = jumps[-1].where(F.col("to").isNull()).join(replied, ["tree", "message"], "left_anti")
