@@ -6,9 +6,10 @@ order puts shingles that many texts use last, so prefixes hold telling ones.
 
 1. Texts with equal sets form a class; classes with equal prefix and set size form a group. Only
    groups are joined.
-2. Group pairs come from shared prefix shingles. A pair goes on if the number it shares leaves the
-   threshold within reach.
-3. Surviving pairs are expanded to classes, whose whole sets are then compared.
+2. Group pairs come from shared prefix shingles. A shared shingle counts only if enough shingles
+   follow it in both sets for the threshold. That shortens the prefixes to a ninth for equal sizes.
+3. Surviving pairs are expanded to classes. Bitmaps of their sets rule out most pairs; the whole
+   sets of the others are then compared.
 
 Large sets of near copies would give pairs in the square of their number. A first pass therefore
 compares each group only with one leader per shingle, which joins most copies of one text. A second
@@ -34,6 +35,8 @@ SHINGLE_WORDS = 5
 #: Frequent shingles that are ordered by their count, at most; all others come first, by hash.
 MOST_RANKED = 1 << 20
 LEAST_RANKED_COUNT = 16
+#: 64-bit words of a set's bitmap, in which each shingle sets one bit.
+BITMAP_WORDS = 8
 
 
 def _prefix_length(n: int) -> int:
@@ -69,7 +72,7 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
 
 
 def shingle_prefixes(documents: DataFrame) -> DataFrame:
-    """``doc_id, n, class_key, group_key, prefix`` for ``documents(doc_id, text)``; n is the set's size."""
+    """``doc_id, n, class_key, group_key, bits, prefix`` for ``documents(doc_id, text)``; n is the set's size."""
     ranked = frequent_shingles(documents.select("text"))
     order = np.argsort(ranked)
     shared = documents.sparkSession.sparkContext.broadcast((ranked[order], order + 1))
@@ -79,29 +82,34 @@ def shingle_prefixes(documents: DataFrame) -> DataFrame:
         known, rank = np.append(known, np.uint64(2**64 - 1)), np.append(rank, 0)
         for batch in batches:
             sizes, classes, groups, found = [], [], [], []
+            bits = np.zeros((len(batch), 64 * BITMAP_WORDS), bool)
             for chunk in chunks(batch.column("text")):
                 for shingles in shingles_per_text(chunk, SHINGLE_WORDS):
                     shingles = np.unique(shingles)
                     at = np.searchsorted(known, shingles)
                     late = np.where(known[at] == shingles, rank[at], 0)
                     prefix = shingles[np.argsort(late, kind="stable")[: _prefix_length(len(shingles))]]
+                    bits[len(sizes), (shingles % np.uint64(64 * BITMAP_WORDS)).astype(np.int64)] = True
                     sizes.append(len(shingles))
                     classes.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                     groups.append(hashlib.blake2b(prefix.tobytes() + b"%d" % len(shingles), digest_size=16).digest())
                     found.append(prefix.view(np.int64))
             ends = np.concatenate(([0], np.cumsum([len(p) for p in found]))).astype(np.int32)
+            bitmaps = np.packbits(bits).view(np.int64)
+            each = np.arange(0, len(bitmaps) + 1, BITMAP_WORDS, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(sizes, pa.int64()),
                     pa.array(classes, pa.binary()),
                     pa.array(groups, pa.binary()),
+                    pa.ListArray.from_arrays(pa.array(each), pa.array(bitmaps)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found) if found else [], pa.int64())),
                 ],
-                ["doc_id", "n", "class_key", "group_key", "prefix"],
+                ["doc_id", "n", "class_key", "group_key", "bits", "prefix"],
             )
 
-    columns = "doc_id long, n long, class_key binary, group_key binary, prefix array<long>"
+    columns = "doc_id long, n long, class_key binary, group_key binary, bits array<long>, prefix array<long>"
     return documents.select("doc_id", "text").mapInArrow(prefixes, columns)
 
 
@@ -115,22 +123,39 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids[chunk.start : chunk.stop], sets], ["doc_id", "shingles"])
 
 
-def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose bitmaps leave the threshold within reach.
+
+    Each bit that only one set has stands for at least one shingle that the other lacks.
+    """
+    side = lambda k: sets.select(F.col("doc_id").alias(k), F.col("n").alias(f"n_{k}"), F.col("bits").alias(f"bits_{k}"))
+    both = join_spread(pairs.checkpoint().join(side("b"), "b"), side("a"), ["a"], "b")
+
+    def most_shared(k: str, other: str) -> F.Column:
+        alone = [F.bit_count(F.col(f"bits_{k}")[i].bitwiseAND(F.bitwise_not(F.col(f"bits_{other}")[i]))) for i in range(BITMAP_WORDS)]
+        return F.col(f"n_{k}") - sum(alone)
+
+    return both.where(9 * F.least(most_shared("a", "b"), most_shared("b", "a")) >= 4 * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of documents whose whole shingle sets reach the threshold."""
-    pairs = pairs.checkpoint()
+    pairs = _alike(pairs, sets).checkpoint()
     needed = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
-    sets = documents.join(if_small(needed), "doc_id", "left_semi").mapInArrow(_whole_sets, "doc_id long, shingles array<long>")
-    sets = sets.checkpoint()
-    with_b = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-    both = join_spread(with_b, sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), ["a"], "b")
+    whole = documents.join(if_small(needed), "doc_id", "left_semi").mapInArrow(_whole_sets, "doc_id long, shingles array<long>")
+    whole = whole.checkpoint()
+    with_b = pairs.join(whole.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
+    both = join_spread(with_b, whole.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), ["a"], "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * shared >= 80 * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
-def _within_reach(shared: str) -> F.Column:
-    """Whether sets of sizes n and m that share so many prefix shingles can still reach the threshold."""
-    beyond = [F.floor(F.col(k) * 4 / 5 + 0.8) - 1 for k in ("n", "m")]
-    return 9 * (F.col(shared) + F.greatest(*beyond)) >= 4 * (F.col("n") + F.col("m"))
+def _within_reach(n: str, at: str, m: str) -> F.Column:
+    """Whether a set of size n still has the shingles from position ``at`` on that a link to one of size m needs.
+
+    Linked sets share at least 4/9 of n + m. The first that they share has all the others behind it.
+    """
+    return 9 * (F.col(n) - F.col(at)) >= 4 * (F.col(n) + F.col(m))
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -153,11 +178,11 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     groups = classes.groupBy("group_key").agg(F.min("node").alias("group"))
     members = classes.join(groups, "group_key").select("group", "node", "n").checkpoint()
     leads = members.where("group = node").select(F.col("node").alias("doc_id"))
-    entries = sets.join(leads, "doc_id").select(F.col("doc_id").alias("group"), "n", F.explode("prefix").alias("shingle"))
+    entries = sets.join(leads, "doc_id").select(F.col("doc_id").alias("group"), "n", F.posexplode("prefix").alias("at", "shingle"))
     entries = entries.repartition("shingle")
     leader = F.min(F.struct("group", "n")).alias("leader")
     used = entries.groupBy("shingle").agg(F.count("*").alias("groups"), leader).where("groups > 1")
-    entries = entries.join(used, "shingle").select("shingle", "group", "n", F.col("leader.group").alias("a"), F.col("leader.n").alias("m"))
+    entries = entries.join(used, "shingle").select("shingle", "group", "n", "at", F.col("leader.group").alias("a"), F.col("leader.n").alias("m"))
     entries = entries.checkpoint()
 
     # First pass: each group with its shingles' leaders, each class with the first of its group.
@@ -165,26 +190,27 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     stars = entries.where((F.col("group") != F.col("a")) & near).groupBy("a", F.col("group").alias("b"), "n", "m")
     stars = stars.agg(F.count("*").alias("shared")).where(F.col("shared") * 20 >= F.col("n"))
     inside = members.where("group <> node").select(F.col("group").alias("a"), F.col("node").alias("b"))
-    links = _linked(stars.select("a", "b").unionAll(inside), documents).checkpoint()
+    links = _linked(stars.select("a", "b").unionAll(inside), sets, documents).checkpoint()
     found = components(links)
 
     # Second pass: all pairs of groups that are not in one component. A group in several has none.
     labelled = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
     whole = labelled.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     whole = whole.select("group", F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(-1 - F.col("group")).alias("component"))
-    placed = entries.select("shingle", "group", "n", "a").join(whole, "group")
+    placed = entries.select("shingle", "group", "n", "at", "a").join(whole, "group")
     placed = placed.join(whole.select(F.col("group").alias("a"), F.col("component").alias("of_leader")), "a")
-    placed = placed.select("shingle", "group", "n", "component", (F.col("component") != F.col("of_leader")).alias("apart"))
+    placed = placed.select("shingle", "group", "n", "at", "component", (F.col("component") != F.col("of_leader")).alias("apart"))
     placed = placed.checkpoint()
-    some = placed.where("apart").select("shingle", F.col("group").alias("a"), F.col("n").alias("m"), F.col("component").alias("other"))
-    pairs = placed.join(some, "shingle").where((F.col("component") != F.col("other")) & near & (~F.col("apart") | (F.col("a") < F.col("group"))))
-    pairs = pairs.groupBy(F.least("a", "group").alias("g"), F.greatest("a", "group").alias("h"), F.when(F.col("a") < F.col("group"), F.col("m")).otherwise(F.col("n")).alias("m"), F.when(F.col("a") < F.col("group"), F.col("n")).otherwise(F.col("m")).alias("n"))
-    pairs = pairs.agg(F.count("*").alias("shared")).where(_within_reach("shared")).select("g", "h")
+    some = placed.where("apart").select("shingle", F.col("group").alias("a"), F.col("n").alias("m"), F.col("at").alias("at_a"), F.col("component").alias("other"))
+    once = ~F.col("apart") | (F.col("a") < F.col("group"))
+    reached = _within_reach("n", "at", "m") & _within_reach("m", "at_a", "n")
+    pairs = placed.join(some, "shingle").where((F.col("component") != F.col("other")) & once & reached)
+    pairs = pairs.select(F.least("a", "group").alias("g"), F.greatest("a", "group").alias("h")).distinct()
     own = labelled.join(whole.where("component < 0"), "group", "left_semi").select(F.col("group").alias("g"), F.col("group").alias("h")).distinct()
     side = lambda g, node: labelled.select(F.col("group").alias(g), F.col("node").alias(node), F.col("component").alias(f"of_{node}"))
     pairs = pairs.unionAll(own).join(side("g", "a"), "g").join(side("h", "b"), "h")
     pairs = pairs.where("of_a <> of_b and (g <> h or a < b)").select("a", "b")
-    found = components(links.unionAll(_linked(pairs, documents)))
+    found = components(links.unionAll(_linked(pairs, sets, documents)))
 
     named = classes.join(found, "node", "left").select("class_key", F.coalesce("component", "node").alias("component_id"))
     result = join_spread(filled.select("doc_id", "n", "class_key"), named, ["class_key"], "doc_id")
