@@ -180,7 +180,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     leads = members.where("group = node").select(F.col("node").alias("doc_id"))
     entries = sets.join(leads, "doc_id").select(F.col("doc_id").alias("group"), "n", F.posexplode("prefix").alias("at", "shingle"))
     entries = entries.repartition("shingle")
-    leader = F.min(F.struct("group", "n")).alias("leader")
+    leader = F.min(F.struct("group", "n", "at")).alias("leader")  # all columns, so that both uses share one shuffle
     used = entries.groupBy("shingle").agg(F.count("*").alias("groups"), leader).where("groups > 1")
     entries = entries.join(used, "shingle").select("shingle", "group", "n", "at", F.col("leader.group").alias("a"), F.col("leader.n").alias("m"))
     entries = entries.checkpoint()
