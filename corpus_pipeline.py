@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.columns import without_ids
+from staylens.llm.columns import has_letter, without_ids
 from staylens.llm.contamination import contaminated
 from staylens.llm.exact import exact_groups
 from staylens.llm.language import UNDETERMINED, identify_language, train_language_filters
@@ -22,10 +22,11 @@ from staylens.sources.sinks import new_work_dir
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text is in some language; a missing language is filled in."""
+    """Documents whose text has a letter; a missing language is filled in if any language could be learned."""
     filters = train_language_filters(docs.select("text", "lang"))
-    found = identify_language(docs, filters).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = identify_language(docs.where(has_letter()), filters)
+    predicted = F.nullif(F.col("lang_pred"), F.lit(UNDETERMINED))
+    return found.withColumn("lang", F.coalesce("lang", predicted)).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

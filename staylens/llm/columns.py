@@ -14,6 +14,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def has_letter(name: str = "text") -> Column:
+    """Whether the text has a letter of any script; false for a null text."""
+    return text_or_empty(name).rlike(r"\p{L}")
+
+
 def padded_lower(name: str = "text") -> Column:
     """The lower-case text between spaces, so that the first and last words have word edges."""
     return F.concat(F.lit(" "), F.lower(text_or_empty(name)), F.lit(" "))

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.columns import held_out_by, padded_lower, text_or_empty
+from staylens.llm.columns import has_letter, held_out_by, padded_lower
 from staylens.llm.vectors import Chunk, GramCounts, byte_grams, chunks, letters, mixed, sums_per_text
 
 GRAM_BYTES = 4
@@ -154,11 +154,11 @@ def identify_language(documents: DataFrame, filters: LanguageFilters) -> DataFra
     if not filters.languages:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     found = decide(padded_lower("text"))
-    has_letter = text_or_empty("text").rlike(r"\p{L}")
+    lettered = has_letter()
     return (
         documents.withColumn("_found", found)
-        .withColumn("lang_pred", F.when(has_letter, F.col("_found.lang_pred")).otherwise(UNDETERMINED))
-        .withColumn("score", F.when(has_letter, F.col("_found.score")).otherwise(0.0))
+        .withColumn("lang_pred", F.when(lettered, F.col("_found.lang_pred")).otherwise(UNDETERMINED))
+        .withColumn("score", F.when(lettered, F.col("_found.score")).otherwise(0.0))
         .drop("_found")
     )
 

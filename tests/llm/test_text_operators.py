@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from staylens.llm import chat, columns, contamination, exact, language, packing, pages, quality, sharding, similar, toxicity
 
 DOCUMENTS = "doc_id long, text string, hash int, size string"
@@ -153,6 +154,12 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "plain words", None), (2, "文字", None), (3, None, None), (4, "12 34 !", None)]
+    found = corpus_pipeline.with_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(tuple(r) for r in found.collect()) == rows[:2]
+
+
 def test_toxicity_of_unseen_texts(spark):
     plain = _vocabulary(8, "abcdefghij")
     bad = [_prose(i, 40, plain) + " vilest " + _prose(i + 500, 10, plain) + " foulest" for i in range(60)]
