@@ -10,6 +10,7 @@ equal pieces their places; each piece looks its own up by its number among those
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from itertools import chain
@@ -28,6 +29,8 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
+#: Sets the tokenizer's own tokens apart from equal words in other case.
+_OWN_TOKEN = np.uint64(0x9E3779B97F4A7C15)
 _ALNUM = np.zeros(256, bool)
 _ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 _MARK = np.zeros(256, bool)
@@ -54,11 +57,14 @@ class WordTokens:
     """Token ids of texts, each distinct word encoded once.
 
     For tokenizers that ignore the case of A-Z, drop white space and never join letters or digits with
-    punctuation marks or across white space.
+    punctuation marks or across white space. Tokens added to the vocabulary, such as ``<|endoftext|>``,
+    are words of their own wherever a text has them in exact case.
     """
 
     def __init__(self, path: str, most_words: int = 1 << 19) -> None:
         self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
+        added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(re.escape(t.encode()) for t in added)) if added else None
         self._forget()
 
     def _forget(self) -> None:
@@ -81,12 +87,25 @@ class WordTokens:
         self.length = np.insert(self.length, at, length)
         self.used += total
 
+    def _added_tokens(self, chunk: Chunk) -> np.ndarray:
+        """Start and end of each added token that lies inside one text."""
+        data = chunk.data.tobytes()
+        if self.added is None or not self.added.search(data):
+            return np.zeros((0, 2), np.int64)
+        texts = zip(chunk.offsets[:-1].tolist(), chunk.offsets[1:].tolist(), strict=True)
+        return np.array([m.span() for a, b in texts for m in self.added.finditer(data, a, b)], np.int64).reshape(-1, 2)
+
     def encode(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a chunk's texts in order, and where each text's begin (one more at the end)."""
-        spans = words(chunk, _token_cuts(chunk.data))
+        cuts, added = _token_cuts(chunk.data), self._added_tokens(chunk)
+        for start, end in added:
+            cuts[start + 1 : end] = False
+        cuts[added[added < len(cuts)]] = True
+        spans = words(chunk, cuts)
         if not len(spans.starts):
             return np.zeros(0, np.uint32), np.zeros(len(spans.first), np.int64)
         hashes = word_hashes(chunk, spans)
+        hashes[np.searchsorted(spans.starts, added[:, 0])] ^= _OWN_TOKEN
         if len(self.known) > self.most_words:
             self._forget()
         at = np.searchsorted(self.known, hashes)

@@ -102,6 +102,9 @@ def test_tiles_do_not_overlap():
 def test_packed_ids_equal_whole_text_encoding(spark, documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     rows = [*documents, (950, "It's 'quoted', isn't it?! É,è. a×b “x”. é,'s")]
+    # Made-up texts with the tokenizer's own tokens: whole, in a row, in other case and cut off at the end of a text.
+    own = ["a <|endoftext|> b", "a<|endoftext|><|startoftext|>.b'", "<|ENDOFTEXT|> (<|endoftext|>)", "x <|endof", "text|> y", "<|endoftext|>"]
+    rows += [(960 + i, text) for i, text in enumerate(own)]
     tokenizer = Tokenizer.from_file(path)
     pieces = packing.pack_pieces(packing.token_pieces(_table(spark, rows), path, 300), 300).collect()
     ids, places = {}, {}
