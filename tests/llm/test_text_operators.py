@@ -172,6 +172,21 @@ def test_toxicity_of_unseen_texts(spark):
     assert {r["doc_id"] for r in scored.where("predicted = 1").collect()} == {1}
 
 
+def test_toxicity_with_any_number_of_words(spark):
+    plain = _vocabulary(8, "abcdefghij")
+    bad = [_prose(i, 40, plain) + (" vilest" if i % 3 else " foulest") for i in range(150)]
+    good = [_prose(i + 1000, 40, plain) + (" vilest" if i % 25 == 0 else " kindest" if i % 2 else "") for i in range(600)]
+    rows = [(i, t, int(i < 150)) for i, t in enumerate([*bad, *good])]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4).checkpoint()
+    unseen = [_prose(5000, 20, plain) + end for end in (" vilest", " foulest", "", " kindest")]
+    table, scores = _table(spark, [*enumerate(unseen), (4, unseen[0]), *ODD]), []
+    for most_words in (toxicity.MOST_WORDS, 1, 0):
+        model = toxicity.train_toxicity(labelled, most_words)
+        assert len(model.words) <= most_words
+        scores.append({r["doc_id"]: r["score"] for r in toxicity.score_toxicity(table, model).collect()})
+    assert all(s == pytest.approx(scores[0]) for s in scores)
+
+
 def test_quality_rejects_shouting_and_repetition(spark):
     plain = [*_vocabulary(9, "abcdefghij"), *["a", "of", "the", "in"] * 50]
     good = [(i, _prose(i, 80, plain)) for i in range(90)]
