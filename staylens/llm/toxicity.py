@@ -3,8 +3,10 @@
 One model describes toxic training texts, the other ordinary ones. Each discounts its word counts
 by its own Kneser-Ney discount and gives the mass it saves to a backoff that both share: a word's
 number of classes it was seen in, over all words. A text's score compares its log-likelihoods under
-the two models per word. A word's log-ratio counts from ``MARGIN`` on: smaller ones are what chance
-gives uncommon words, and would add up in long texts. A logistic curve, fitted on training texts that the counts leave out, turns the
+the two models per word, so words that speak for ordinary text weigh against those that speak for
+toxicity. A word's log-ratio counts from ``SURE`` standard errors on: smaller ones are what chance
+gives uncommon words, and would add up in long texts. As texts are added, errors shrink and more
+words count. A logistic curve, fitted on training texts that the counts leave out, turns the
 comparison into a probability.
 
 Words are counted once per text and are letters only, lower case. The table of telling words stays
@@ -31,7 +33,7 @@ from staylens.llm.vectors import Chunk, GramCounts, chunks, letters, sums_per_te
 
 #: Words sent to every task; a model may have any number more.
 MOST_WORDS = 1 << 20
-MARGIN = 3.0
+SURE = 2.0
 #: Steps of the comparison's square root, to either side of 0, that the calibration tells apart.
 BINS = 200
 
@@ -85,7 +87,7 @@ def count_words(labelled: DataFrame) -> DataFrame:
 
 
 def word_ratios(counts: DataFrame, most_words: int = MOST_WORDS) -> ToxicityModel:
-    """All words whose toxic likelihood exceeds the ordinary one by ``MARGIN`` (log), at most ``most_words`` of them as arrays; not yet calibrated."""
+    """All words whose likelihoods surely differ, at most ``most_words`` of them as arrays; not yet calibrated."""
     counts = counts.checkpoint()
     sides = ("toxic", "ordinary")
     sums = [F.coalesce(F.sum(k), F.lit(0)).alias(f"{k}_sum") for k in sides]
@@ -103,7 +105,8 @@ def word_ratios(counts: DataFrame, most_words: int = MOST_WORDS) -> ToxicityMode
         return kept + discount * total[f"{k}_kinds"] / total[f"{k}_sum"] * backoff
 
     ratio = F.log(likelihood("toxic") / likelihood("ordinary"))
-    sure = F.greatest(ratio - MARGIN, F.lit(0.0))
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("ordinary") + 0.5))
+    sure = F.signum(ratio) * F.greatest(F.abs(ratio) - SURE * error, F.lit(0.0))
     octave = F.floor(F.log2(F.col("toxic") + F.col("ordinary")) * 4)
     rated = counts.select("word", sure.alias("ratio"), octave.alias("octave"))
     telling = rated.where("ratio <> 0").checkpoint()

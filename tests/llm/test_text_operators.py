@@ -172,7 +172,7 @@ def test_toxicity_of_unseen_texts(spark):
     assert {r["doc_id"] for r in scored.where("predicted = 1").collect()} == {1}
 
 
-def test_toxicity_with_any_number_of_words(spark):
+def test_toxic_words_that_ordinary_texts_use_too_and_any_number_of_words(spark):
     plain = _vocabulary(8, "abcdefghij")
     bad = [_prose(i, 40, plain) + (" vilest" if i % 3 else " foulest") for i in range(150)]
     good = [_prose(i + 1000, 40, plain) + (" vilest" if i % 25 == 0 else " kindest" if i % 2 else "") for i in range(600)]
@@ -184,6 +184,7 @@ def test_toxicity_with_any_number_of_words(spark):
         model = toxicity.train_toxicity(labelled, most_words)
         assert len(model.words) <= most_words
         scores.append({r["doc_id"]: r["score"] for r in toxicity.score_toxicity(table, model).collect()})
+    assert scores[0][0] == scores[0][4] > scores[0][2] > scores[0][3] and scores[0][1] > scores[0][2]
     assert all(s == pytest.approx(scores[0]) for s in scores)
 
 
