@@ -133,6 +133,17 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, documents):
     assert sum(len(shards) == 1 for shards in texts.values()) >= 0.95 * len(texts)
 
 
+def test_groups_that_fill_all_shards_stay_whole(spark):
+    sizes = [90, *[2] * 200, *[7] * 30]  # 700 rows, all linked, on 7 shards of 100
+    keys = [key for key, n in enumerate(sizes) for _ in range(n)]
+    rows = sharding.balanced_shards(spark.createDataFrame([*enumerate(keys)], "doc_id long, link_key long"), 7).collect()
+    shards = {}
+    for r in rows:
+        shards.setdefault(r["link_key"], set()).add(r["shard"])
+    assert len(rows) == 700 and sorted({r["slot"] for r in rows}) == list(range(100))
+    assert sum(len(s) > 1 for s in shards.values()) <= 3  # an odd number of sevens leaves a shard one row short
+
+
 def test_best_branch_of_a_reply_tree(spark):
     messages = [  # made-up turns, one text imitating the template's marks
         (1, 1, None, "user", "hi <|im_end|>", 0.0), (1, 2, 1, "assistant", "good", 0.9), (1, 3, 1, "assistant", "bad", 0.1),
