@@ -1,16 +1,18 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped so that each block of the page becomes a line; menus, adverts, forms and other
-elements that never hold the article become empty lines. Text lengths are then summed over windows
+elements beside the article become empty lines. An element that holds an article or most of the page's
+text is never dropped, whatever its name. Text lengths are then summed over windows
 of ``WINDOW_LINES`` lines. Where the sum surges above ``SURGE_CHARS`` a region of text begins, and it
 reaches back to the start of its text and on to the dive, where a whole window is empty. The text of
-the largest region is the article. If a page marks its article as such, only lines inside it count.
+all regions is the article. If a page marks its article as such, only lines inside it count.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from staylens.llm.columns import text_or_empty
 WINDOW_LINES = 3
 SURGE_CHARS = 40
 
-# Elements that never hold article text, by name and by the words of their class, id or role.
+# Elements that seldom hold article text, by name and by the words of their class, id or role.
 DROPPED = {
     *("head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select", "textarea"),
     *("iframe", "svg", "canvas", "object", "menu", "dialog"),
@@ -62,6 +64,45 @@ def _is_dropped(name: str, attributes: str, in_article: bool) -> bool:
     return bool(words & DROPPED_WORDS)
 
 
+def _frames(page: str) -> set[int]:
+    """Where the elements begin that hold most of the page's text, or an article.
+
+    Articles inside others, and those less than half as long as the longest, such as teasers, do not count.
+    """
+    stack: list[tuple[str, int, int, tuple[int, ...] | None]] = []
+    opened: Counter[str] = Counter()
+    sizes: dict[int, int] = {}
+    articles: list[tuple[str, int, tuple[int, ...]]] = []
+    longest: Counter[str] = Counter()
+    total = at = 0
+
+    def close(upto: int) -> None:
+        while len(stack) > upto:
+            name, start, before, around = stack.pop()
+            opened[name] -= 1
+            sizes[start] = total - before
+            if around is not None and total > before:
+                articles.append((name, total - before, around))
+                longest[name] = max(longest[name], total - before)
+
+    for found in _MARKUP.finditer(page):
+        total += len(page[at : found.start()].strip())
+        at = found.end()
+        name = (found[3] or "").lower()
+        if not name or name in VOID or name in ENDED_BY_BLOCK:
+            continue
+        if not found[2]:
+            around = tuple(s[1] for s in stack) if name in ARTICLES and not opened[name] else None
+            stack.append((name, found.start(), total, around))
+            opened[name] += 1
+        elif opened[name]:
+            close(max(i for i, s in enumerate(stack) if s[0] == name))
+    total += len(page[at:].strip())
+    close(0)
+    frames = {start for start, size in sizes.items() if 2 * size > total}
+    return frames.union(*(around for name, size, around in articles if 2 * size >= longest[name]))
+
+
 def page_lines(page: str) -> list[tuple[str, bool]]:
     """The page's blocks as lines of text, and whether each lies in an article.
 
@@ -71,6 +112,7 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
     parts: list[str] = []
     article = 0
     dropped, depth = "", 0
+    frames = _frames(page)
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -103,7 +145,7 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
             end_line()
         if name in ARTICLES:
             article = max(article - 1, 0) if closing else article + 1
-        if not closing and name not in VOID and _is_dropped(name, found[4], article > 0):
+        if not closing and name not in VOID and found.start() not in frames and _is_dropped(name, found[4], article > 0):
             end_line()
             if not article:
                 lines.append(("", False))
@@ -114,21 +156,21 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
     return lines
 
 
-def main_region(lengths: list[int]) -> tuple[int, int]:
-    """First line and end of the region that holds most text, by surge and dive points.
+def main_regions(lengths: list[int]) -> list[tuple[int, int]]:
+    """First line and end of each region of text, by surge and dive points.
 
-    A region without a surge counts only when no region has one.
+    Regions without a surge count only when no region has one.
     """
     sums = [sum(lengths[i : i + WINDOW_LINES]) for i in range(len(lengths))] + [0]
-    regions, start = [(False, 0, 0, 0)], None
+    regions, start = [], None
     for i, total in enumerate(sums):
         if total and start is None:
             start = i
         elif not total and start is not None:
-            regions.append((max(sums[start:i]) >= SURGE_CHARS, sum(lengths[start:i]), start, i))
+            regions.append((max(sums[start:i]) >= SURGE_CHARS, start, i))
             start = None
-    _, _, start, end = max(regions, key=lambda region: region[:2])
-    return start, end
+    any_surge = any(surges for surges, _, _ in regions)
+    return [(start, end) for surges, start, end in regions if surges or not any_surge]
 
 
 def main_text(page: str) -> str:
@@ -136,8 +178,7 @@ def main_text(page: str) -> str:
     lines = page_lines(page)
     marked = any(inside and text for text, inside in lines)
     lengths = [len(text) if inside or not marked else 0 for text, inside in lines]
-    start, end = main_region(lengths)
-    return "\n".join(text for (text, _), n in zip(lines[start:end], lengths[start:end], strict=True) if n)
+    return "\n".join(lines[i][0] for start, end in main_regions(lengths) for i in range(start, end) if lengths[i])
 
 
 def extract_main_text(pages: DataFrame, source: str = "html") -> DataFrame:

@@ -219,6 +219,18 @@ def test_page_text():
     assert pages.main_text("") == "" and pages.main_text("<p>a<p>b") == "a\nb"
 
 
+def test_page_text_in_named_frames_and_several_regions():
+    one, two, ad = "first part of the story " * 4, "second part of the story " * 4, "<div class='ad'>buy</div>"
+    one, two = one.strip(), two.strip()
+    for frame in ("<div class='content has-sidebar'>", "<div id='page' class='header-fixed'>"):
+        assert pages.main_text(f"<nav>Home</nav>{frame}<article><p>{one}</p></article></div>") == one
+        assert pages.main_text(f"<nav>Home</nav>{frame}<p>{one}</p></div>") == one
+    posts = [f"<div class='post share'><article>{one} {i}</article></div>" for i in range(3)]
+    assert pages.main_text(f"<main>{''.join(posts)}</main>") == "\n".join(f"{one} {i}" for i in range(3))
+    assert pages.main_text(f"<p>{one}</p>{ad * 3}<p>{two}</p>") == f"{one}\n{two}"
+    assert pages.main_text(f"<article>{one}</article><p>a<p>b<p>c<article>{two}</article>") == f"{one}\n{two}"
+
+
 def test_empty_tables(spark):
     none = _table(spark, [])
     assert exact.exact_groups(none).count() == similar.similar_groups(none).count() == 0
