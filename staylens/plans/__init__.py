@@ -1,6 +1,6 @@
 """Jobs: whole computations over input tables, and the runs that read and write files.
 
-* ``parsing``, ``dimensions``, ``report``, ``monitoring`` -- jobs of ``(spark, folder, ...)`` over a
+* ``parsing``, ``dimensions``, ``report``, ``occupancy``, ``monitoring`` -- jobs of ``(spark, folder, ...)`` over a
   folder of input tables, each returning a lazy DataFrame.
 * ``run``     -- the report run over booking CSV folders and topics, with strict mode (CLI).
 * ``tables``  -- writes the hotel, weather, history, marked-stay and quarantine tables (CLI).

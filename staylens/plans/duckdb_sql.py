@@ -116,7 +116,7 @@ typed_bookings AS (
          {_lenient_int('hotel_id', 'BIGINT')} AS hotel_id,
          srch_ci, srch_co,
          {_lenient_int('srch_children_cnt', 'INTEGER')} AS srch_children_cnt,
-         year, user_id, id AS id_text
+         year, user_id, srch_rm_cnt, id AS id_text
   FROM bookings),
 good_bookings AS (
   SELECT * FROM typed_bookings
@@ -547,6 +547,91 @@ SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS arrival_day, count(*) AS me
 FROM parsed_weather GROUP BY 1
 """
 
+# Accepted bookings of 1 to 30 nights with their days as dates.
+_DATED_STAYS = f"""
+dated_stays AS (
+  SELECT *, {_lenient_date('srch_ci')} AS check_in, {_lenient_date('srch_co')} AS check_out,
+         {_lenient_date('srch_co')} - {_lenient_date('srch_ci')} AS nights
+  FROM good_bookings
+  WHERE {_lenient_date('srch_co')} - {_lenient_date('srch_ci')} BETWEEN 1 AND 30)
+"""
+
+MERGED_STAYS_SQL = f"""
+WITH {_BOOKINGS.strip()},
+{_DATED_STAYS.strip()},
+flagged AS (
+  SELECT *, coalesce(check_in > max(check_out) OVER (
+           PARTITION BY hotel_id, user_id ORDER BY check_in, check_out, id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS starts
+  FROM dated_stays WHERE user_id IS NOT NULL),
+numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY hotel_id, user_id ORDER BY check_in, check_out, id
+                                   ROWS UNBOUNDED PRECEDING) AS stay
+  FROM flagged),
+joined AS (
+  SELECT hotel_id, user_id, min(check_in) AS check_in, max(check_out) AS check_out, count(*) AS bookings,
+         CAST(max(check_out) - min(check_in) AS INTEGER) AS nights
+  FROM numbered GROUP BY hotel_id, user_id, stay),
+classed AS (
+  SELECT *, CASE WHEN nights < 2 THEN 1 WHEN nights <= 7 THEN 2 WHEN nights <= 14 THEN 3
+                 WHEN nights <= 30 THEN 4 ELSE 0 END AS stay_type
+  FROM joined)
+SELECT *, {_LABEL.format(t='stay_type')} AS label FROM classed
+"""
+
+NIGHTLY_OCCUPANCY_SQL = f"""
+WITH {_BOOKINGS.strip()},
+{_DATED_STAYS.strip()},
+spread AS (
+  SELECT hotel_id, check_in, {_lenient_int('srch_rm_cnt', 'INTEGER')} AS rooms,
+         unnest(range(0, nights::BIGINT)) AS later
+  FROM dated_stays)
+SELECT hotel_id, CAST(check_in + later::INTEGER AS DATE) AS night, count(*) AS stays,
+       count(*) FILTER (WHERE later = 0) AS arrivals, CAST(coalesce(sum(rooms), 0) AS BIGINT) AS rooms
+FROM spread GROUP BY 1, 2
+"""
+
+WEATHER_OVER_STAYS_SQL = f"""
+WITH {_BOOKINGS.strip()},
+{_DATED_STAYS.strip()},
+{_WEATHER.strip()},
+dated_readings AS (
+  SELECT hotel_id, {_lenient_date('wthr_date')} AS day, avg_tmp
+  FROM parsed_weather WHERE ok AND {_lenient_date('wthr_date')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY hotel_id, {_lenient_date('wthr_date')}
+                             ORDER BY "partition" DESC, "offset" DESC) = 1),
+stays AS (SELECT row_number() OVER () AS n, * FROM dated_stays WHERE year = 2016)
+SELECT any_value(s.id) AS id, any_value(s.hotel_id) AS hotel_id, any_value(s.srch_ci) AS srch_ci,
+       any_value(s.srch_co) AS srch_co, any_value({_stay_type('s.srch_ci', 's.srch_co')}) AS stay_type,
+       CAST(count(r.day) AS INTEGER) AS days_read,
+       CAST(count(*) FILTER (WHERE r.avg_tmp > 0) AS INTEGER) AS warm_days, round(avg(r.avg_tmp), 9) AS avg_tmp,
+       max(r.avg_tmp) FILTER (WHERE r.day = s.check_out) - max(r.avg_tmp) FILTER (WHERE r.day = s.check_in) AS trend
+FROM stays s LEFT JOIN dated_readings r
+  ON r.hotel_id = s.hotel_id AND r.day BETWEEN s.check_in AND s.check_out AND isfinite(r.avg_tmp)
+GROUP BY s.n
+"""
+
+# Gap by gap, the hotels that share each number of leading geohash characters.
+ESTIMATED_CHECKIN_WEATHER_SQL = f"""
+{_with_marked()},
+readings AS (SELECT * FROM latest_weather WHERE isfinite(avg_tmp)),
+placed AS (SELECT r.*, h."geoHash" FROM readings r JOIN latest_hotels h USING (hotel_id)),
+gaps AS (
+  SELECT b.hotel_id, b.srch_ci, count(*) AS bookings FROM good_bookings b
+  WHERE b.year = 2016 AND b.srch_ci IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM readings r WHERE r.hotel_id = b.hotel_id AND r.wthr_date = b.srch_ci)
+  GROUP BY 1, 2),
+found AS (
+  SELECT g.hotel_id, g.srch_ci, k.n, count(*) AS hotels, round(avg(p.avg_tmp), 9) AS avg_tmp
+  FROM gaps g JOIN latest_hotels h USING (hotel_id) CROSS JOIN range(2, 6) k(n)
+  JOIN placed p ON p.wthr_date = g.srch_ci AND left(p."geoHash", k.n) = left(h."geoHash", k.n)
+                AND length(p."geoHash") >= k.n AND length(h."geoHash") >= k.n
+  GROUP BY 1, 2, 3 QUALIFY row_number() OVER (PARTITION BY g.hotel_id, g.srch_ci ORDER BY k.n DESC) = 1)
+SELECT g.hotel_id, g.srch_ci, g.bookings, CAST(f.n AS INTEGER) AS shared_chars,
+       coalesce(f.hotels, 0) AS hotels, f.avg_tmp
+FROM gaps g LEFT JOIN found f USING (hotel_id, srch_ci)
+"""
+
 # Per query name, the SQL that states its result.
 QUERY_SQL = {
     "decode_payload": DECODED_PAYLOADS_SQL,
@@ -585,4 +670,8 @@ QUERY_SQL = {
     "hotel_partition_conflicts": HOTEL_PARTITION_CONFLICTS_SQL,
     "hotel_version_history": HOTEL_VERSION_HISTORY_SQL,
     "hotel_attribute_changes": HOTEL_ATTRIBUTE_CHANGES_SQL,
+    "merge_split_stays": MERGED_STAYS_SQL,
+    "hotel_occupancy_daily": NIGHTLY_OCCUPANCY_SQL,
+    "stay_weather_trend": WEATHER_OVER_STAYS_SQL,
+    "fill_missing_weather": ESTIMATED_CHECKIN_WEATHER_SQL,
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import diff, duck_rows, duckdb_on, spark_rows
 
-from staylens.plans import dimensions, monitoring, parsing, report
+from staylens.plans import dimensions, monitoring, occupancy, parsing, report
 from staylens.plans.duckdb_sql import QUERY_SQL
 
 JOBS = {
@@ -45,6 +45,10 @@ JOBS = {
     "hotel_partition_conflicts": monitoring.hotel_partition_conflicts,
     "hotel_version_history": monitoring.hotel_version_history,
     "hotel_attribute_changes": monitoring.hotel_attribute_changes,
+    "merge_split_stays": occupancy.merge_split_stays,
+    "hotel_occupancy_daily": occupancy.hotel_occupancy_daily,
+    "stay_weather_trend": occupancy.stay_weather_trend,
+    "fill_missing_weather": occupancy.fill_missing_weather,
 }
 
 
