@@ -38,10 +38,10 @@ SCORE_UNIT = 2_000_000
 LEAST_PARTS = 64
 PART_BYTES = 1 << 26
 #: Phrase occurrences that a task holds before it summarises them.
-HELD = 1 << 23
+HELD = 1 << 22
 FILTER_BITS = 27
 #: Different phrases whose texts a task holds before it passes on their counts.
-HELD_TEXTS = 1 << 19
+HELD_TEXTS = 1 << 18
 
 _PIECES = np.arange(256, dtype=np.uint8)
 _PIECES[list(b".,;:!?")] = 0x0A
@@ -157,7 +157,11 @@ def frequent_codes(documents: DataFrame, masses: np.ndarray, least: int) -> Data
 
     def summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
+            keys = np.concatenate(held)
+            held.clear()
+            keys.sort()
+            starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+            keys, counts = keys[starts], np.diff(starts, append=len(keys))
             part = (keys >> np.uint64(32)).astype(np.int64)
             starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
             codes = np.split((keys & np.uint64(0xFFFFFFFF)).astype(np.int64), starts[1:])
@@ -174,7 +178,7 @@ def frequent_codes(documents: DataFrame, masses: np.ndarray, least: int) -> Data
                     n += len(phrases.hashes)
                 if n >= HELD:
                     yield rows()
-                    held, n = [], 0
+                    n = 0
         if n:
             yield rows()
 
