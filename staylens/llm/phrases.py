@@ -97,13 +97,14 @@ def _placed(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (part << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """32-bit values with their first bytes together, then their second and so on, which compresses well."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """32-bit values, compressed with their first bytes together, then their second and so on."""
+    return pa.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
-def _values(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def _values(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
 
 
 def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,10 +166,10 @@ def frequent_codes(documents: DataFrame, masses: np.ndarray, least: int) -> Data
             part = (keys >> np.uint64(32)).astype(np.int64)
             starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
             codes = np.split((keys & np.uint64(0xFFFFFFFF)).astype(np.int64), starts[1:])
-            codes = [_planes(np.diff(c, prepend=0)) for c in codes]
-            counts = [_planes(np.minimum(c, 2**32 - 1)) for c in np.split(counts, starts[1:])]
-            columns = [pa.array(part[starts], pa.int64()), pa.array(codes, pa.binary()), pa.array(counts, pa.binary())]
-            return pa.RecordBatch.from_arrays(columns, ["part", "steps", "counts"])
+            sizes = pa.array([len(c) for c in codes], pa.int64())
+            codes = pa.array([_packed(np.diff(c, prepend=0)) for c in codes], pa.binary())
+            counts = pa.array([_packed(np.minimum(c, 2**32 - 1)) for c in np.split(counts, starts[1:])], pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(part[starts]), sizes, codes, counts], ["part", "size", "steps", "counts"])
 
         held, n = [], 0
         for batch in batches:
@@ -185,15 +186,15 @@ def frequent_codes(documents: DataFrame, masses: np.ndarray, least: int) -> Data
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries: dict[int, FrequentCodes] = {}
         for batch in batches:
-            for part, steps, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for part, size, steps, counts in (tuple(x.as_py() for x in row) for row in zip(*batch.columns, strict=True)):
                 if part not in summaries:
                     summaries[part] = FrequentCodes(int(masses[part]) // least + 1)
-                codes = np.cumsum(_values(steps), dtype=np.int64)
-                summaries[part].add(codes, _values(counts).astype(np.int64))
+                codes = np.cumsum(_values(steps, size), dtype=np.int64)
+                summaries[part].add(codes, _values(counts, size).astype(np.int64))
         for part, summary in summaries.items():
             yield pa.RecordBatch.from_arrays([pa.array((part << 32) | summary.reaching(least), pa.int64())], ["key"])
 
-    summaries = documents.mapInArrow(summarised, "part long, steps binary, counts binary")
+    summaries = documents.mapInArrow(summarised, "part long, size long, steps binary, counts binary")
     return summaries.repartition("part").mapInArrow(merged, "key long")
 
 
