@@ -38,7 +38,7 @@ SCORE_UNIT = 2_000_000
 LEAST_PARTS = 64
 PART_BYTES = 1 << 26
 #: Phrase occurrences that a task holds before it summarises them.
-HELD = 1 << 22
+HELD = 1 << 21
 FILTER_BITS = 27
 #: Different phrases whose texts a task holds before it passes on their counts.
 HELD_TEXTS = 1 << 18
@@ -161,15 +161,14 @@ def frequent_codes(documents: DataFrame, masses: np.ndarray, least: int) -> Data
             keys = np.concatenate(held)
             held.clear()
             keys.sort()
-            starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-            keys, counts = keys[starts], np.diff(starts, append=len(keys))
-            part = (keys >> np.uint64(32)).astype(np.int64)
-            starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-            codes = np.split((keys & np.uint64(0xFFFFFFFF)).astype(np.int64), starts[1:])
-            sizes = pa.array([len(c) for c in codes], pa.int64())
-            codes = pa.array([_packed(np.diff(c, prepend=0)) for c in codes], pa.binary())
-            counts = pa.array([_packed(np.minimum(c, 2**32 - 1)) for c in np.split(counts, starts[1:])], pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array(part[starts]), sizes, codes, counts], ["part", "size", "steps", "counts"])
+            edges = np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) << np.uint64(32))
+            made = []
+            for part in np.flatnonzero(np.diff(edges)).tolist():
+                codes, counts = np.unique(keys[edges[part] : edges[part + 1]].astype("<u4"), return_counts=True)
+                counts = _packed(np.minimum(counts, 2**32 - 1))
+                made.append((part, len(codes), _packed(np.diff(codes, prepend=np.uint32(0))), counts))
+            names = ["part", "size", "steps", "counts"]
+            return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*made, strict=True)], names)
 
         held, n = [], 0
         for batch in batches:
