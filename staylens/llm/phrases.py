@@ -149,10 +149,17 @@ class FrequentCodes:
         return codes[counts + self.error >= least]
 
 
-def frequent_codes(documents: DataFrame, masses: np.ndarray, least: int) -> DataFrame:
-    """``key``: the places of all phrases of ``documents(lang, text)`` that may occur ``least`` times.
+def _spots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two bit positions of the filter for each place."""
+    hashes, last = mixed(keys), np.uint64((1 << FILTER_BITS) - 1)
+    return (hashes & last).astype(np.int64), ((hashes >> np.uint64(32)) & last).astype(np.int64)
+
 
-    ``masses`` has the phrase occurrences of each hash partition.
+def frequent_filter(documents: DataFrame, masses: np.ndarray, least: int) -> np.ndarray:
+    """A Bloom filter of all phrases of ``documents(lang, text)`` that may occur ``least`` times.
+
+    ``masses`` has the phrase occurrences of each hash partition. The filter has 2**FILTER_BITS bits (16 MB),
+    however many phrases there are.
     """
     parts = len(masses)
 
@@ -191,28 +198,12 @@ def frequent_codes(documents: DataFrame, masses: np.ndarray, least: int) -> Data
                 codes = np.cumsum(_values(steps, size), dtype=np.int64)
                 summaries[part].add(codes, _values(counts, size).astype(np.int64))
         for part, summary in summaries.items():
-            yield pa.RecordBatch.from_arrays([pa.array((part << 32) | summary.reaching(least), pa.int64())], ["key"])
+            places = ((part << 32) | summary.reaching(least)).view(np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(_spots(places)))], ["spot"])
 
     summaries = documents.mapInArrow(summarised, "part long, size long, steps binary, counts binary")
-    return summaries.repartition("part").mapInArrow(merged, "key long")
-
-
-def _spots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two bit positions of the filter for each place."""
-    hashes, last = mixed(keys), np.uint64((1 << FILTER_BITS) - 1)
-    return (hashes & last).astype(np.int64), ((hashes >> np.uint64(32)) & last).astype(np.int64)
-
-
-def _filter(keys: DataFrame) -> np.ndarray:
-    """A Bloom filter of the column ``key``: 2**FILTER_BITS bits (16 MB), however many keys there are."""
-
-    def spots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.concatenate(_spots(batch.column("key").to_numpy().view(np.uint64)))
-            yield pa.RecordBatch.from_arrays([pa.array(found)], ["spot"])
-
-    found = keys.mapInArrow(spots, "spot long").groupBy(F.shiftright("spot", 6).alias("word"))
-    rows = found.agg(F.bit_or(F.expr("shiftleft(1L, cast(spot & 63 as int))")).alias("bits")).toArrow()
+    spots = summaries.repartition("part").mapInArrow(merged, "spot long").groupBy(F.shiftright("spot", 6).alias("word"))
+    rows = spots.agg(F.bit_or(F.expr("shiftleft(1L, cast(spot & 63 as int))")).alias("bits")).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     bits[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return bits
@@ -320,7 +311,7 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> tuple[Da
     masses = np.zeros(parts, np.int64)
     found = measures.where("part is not null").toArrow()
     masses[found["part"].to_numpy()] = found["n"].to_numpy()
-    bits = _filter(frequent_codes(documents, masses, least))
+    bits = frequent_filter(documents, masses, least)
     counts = phrase_counts(documents, parts, bits).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return counts.where(F.col("n") >= least), measures.where("lang is not null").select("lang", "n")
 
