@@ -41,7 +41,7 @@ PART_BYTES = 1 << 26
 HELD = 1 << 21
 FILTER_BITS = 27
 #: Different phrases whose texts a task holds before it passes on their counts.
-HELD_TEXTS = 1 << 18
+HELD_TEXTS = 1 << 20
 
 _PIECES = np.arange(256, dtype=np.uint8)
 _PIECES[list(b".,;:!?")] = 0x0A
