@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -226,10 +227,24 @@ def _texts(found: Sentences, length: np.ndarray, first: np.ndarray) -> pa.Array:
     return whole.cast(pa.large_string()).cast(pa.string())
 
 
-def phrase_counts(documents: DataFrame, parts: int, bits: np.ndarray) -> DataFrame:
-    """``lang, phrase, words, n``: occurrences of the phrases that pass the filter ``bits``, added up per task.
+def _as_bytes(table: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table.combine_chunks())
+    return out.getvalue().to_pybytes()
 
-    Inside a task, phrases are told apart by 64-bit hashes; between tasks by their text.
+
+def _added(tables: list[pa.Table]) -> pa.Table:
+    """Tables of counts as one, equal phrases added up."""
+    found = pa.concat_tables(tables).group_by(["lang", "phrase", "words"]).aggregate([("n", "sum")])
+    return found.select(["lang", "phrase", "words", "n_sum"]).rename_columns(["lang", "phrase", "words", "n"])
+
+
+def phrase_counts(documents: DataFrame, parts: int, bits: np.ndarray, least: int) -> DataFrame:
+    """``lang, phrase, words, n``: all occurrences of the phrases that pass the filter ``bits`` and reach ``least``.
+
+    Inside a task, phrases are told apart by 64-bit hashes; between tasks by their text. A task passes on
+    its counts as one compressed table per hash partition, not as a row per phrase.
     """
     shared = documents.sparkSession.sparkContext.broadcast(bits)
 
@@ -241,9 +256,15 @@ def phrase_counts(documents: DataFrame, parts: int, bits: np.ndarray) -> DataFra
 
         def rows() -> pa.RecordBatch:
             codes, n = _summed(*(np.concatenate(column) for column in zip(*counts, strict=True)))
-            table = pa.Table.from_batches(texts).combine_chunks()
-            table = table.append_column("n", pa.array(n[np.searchsorted(codes, np.concatenate(order))]))
-            return table.to_batches()[0]
+            of_text = np.concatenate(order)
+            part = (_placed(of_text, parts) >> np.uint64(32)).astype(np.int64)
+            by_part = np.argsort(part, kind="stable")
+            table = pa.Table.from_batches(texts).append_column("n", pa.array(n[np.searchsorted(codes, of_text)]))
+            table = table.take(pa.array(by_part))
+            found, starts = np.unique(part[by_part], return_index=True)
+            ends = np.append(starts[1:], len(part))
+            held = [_as_bytes(table.slice(a, b - a)) for a, b in zip(starts, ends, strict=True)]
+            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(held, pa.binary())], ["part", "counts"])
 
         for batch in batches:
             langs = batch.column("lang")
@@ -277,7 +298,20 @@ def phrase_counts(documents: DataFrame, parts: int, bits: np.ndarray) -> DataFra
         if texts:
             yield rows()
 
-    return documents.mapInArrow(counted, "lang string, phrase string, words long, n long")
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[pa.Table]] = {}
+        for batch in batches:
+            for part, counts in zip(*batch.columns, strict=True):
+                own = held.setdefault(part.as_py(), [])
+                own.append(pa.ipc.open_stream(counts.as_buffer()).read_all())
+                if sum(len(table) for table in own[1:]) > len(own[0]):
+                    own[:] = [_added(own)]
+        for own in held.values():
+            counts = _added(own)
+            yield from counts.filter(pc.greater_equal(counts["n"], least)).combine_chunks().to_batches()
+
+    counts = documents.mapInArrow(counted, "part long, counts binary").repartition("part")
+    return counts.mapInArrow(added, "lang string, phrase string, words long, n long")
 
 
 def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -312,8 +346,7 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> tuple[Da
     found = measures.where("part is not null").toArrow()
     masses[found["part"].to_numpy()] = found["n"].to_numpy()
     bits = frequent_filter(documents, masses, least)
-    counts = phrase_counts(documents, parts, bits).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= least), measures.where("lang is not null").select("lang", "n")
+    return phrase_counts(documents, parts, bits, least), measures.where("lang is not null").select("lang", "n")
 
 
 def _exact(n: str | Column) -> Column:
