@@ -8,8 +8,8 @@ order puts shingles that many texts use last, so prefixes hold telling ones.
    groups are joined.
 2. Group pairs come from shared prefix shingles. A shared shingle counts only if enough shingles
    follow it in both sets for the threshold. That shortens the prefixes to a ninth for equal sizes.
-3. Surviving pairs are expanded to classes. Bitmaps of their sets rule out most pairs; the whole
-   sets of the others are then compared.
+3. Surviving pairs are expanded to classes. Bitmaps of their sets rule out most pairs; the texts of the
+   others are then brought together and their whole sets compared.
 
 Large sets of near copies would give pairs in the square of their number. A first pass therefore
 compares each group only with one leader per shingle, which joins most copies of one text. A second
@@ -113,14 +113,15 @@ def shingle_prefixes(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(prefixes, columns)
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column("doc_id")
-        for chunk in chunks(batch.column("text")):
-            found = [np.unique(s).view(np.int64) for s in shingles_per_text(chunk, SHINGLE_WORDS)]
-            ends = np.concatenate(([0], np.cumsum([len(s) for s in found]))).astype(np.int32)
-            sets = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found), pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids[chunk.start : chunk.stop], sets], ["doc_id", "shingles"])
+@F.arrow_udf("boolean")
+def _reach_threshold(texts: pa.Array, others: pa.Array) -> pa.Array:
+    """Whether two texts' sets of shingles have a similarity of 0.8 or more."""
+    sets = [[np.unique(s) for chunk in chunks(side) for s in shingles_per_text(chunk, SHINGLE_WORDS)] for side in (texts, others)]
+    linked = []
+    for one, other in zip(*sets, strict=True):
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        linked.append(100 * shared >= 80 * (len(one) + len(other) - shared))
+    return pa.array(linked, pa.bool_())
 
 
 def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -142,12 +143,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFram
     """The pairs ``(a, b)`` of documents whose whole shingle sets reach the threshold."""
     pairs = _alike(pairs, sets).checkpoint()
     needed = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
-    whole = documents.join(if_small(needed), "doc_id", "left_semi").mapInArrow(_whole_sets, "doc_id long, shingles array<long>")
-    whole = whole.checkpoint()
-    with_b = pairs.join(whole.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-    both = join_spread(with_b, whole.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), ["a"], "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * shared >= 80 * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+    texts = documents.join(if_small(needed), "doc_id", "left_semi")
+    side = lambda k: texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}"))
+    both = join_spread(pairs, side("a"), ["a"], "b").join(side("b"), "b")
+    return both.where(_reach_threshold("text_a", "text_b")).select("a", "b")
 
 
 def _within_reach(n: str, at: str, m: str) -> F.Column:
