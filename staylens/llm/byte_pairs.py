@@ -33,26 +33,27 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 QUERY_BYTES = 1 << 18
 DECODED_BYTES = 1 << 22
 #: A longer piece has all places of its least pair contracted in one step, as it may need very many.
-LONG_PIECE = 64
+LONG_PIECE = 63
 #: Steps of a query on long pieces; another query goes on from there. This bounds what a query holds.
 LONG_STEPS = 32
 #: Different text segments whose ids a task remembers.
 KNOWN_SEGMENTS = 1 << 20
 
+# A pair's rank, place and first token's size are one number, whose least one names the pair to contract.
 _MERGED_PIECES = """
 WITH RECURSIVE state AS (
   SELECT 0 AS step, word, place, token FROM pieces
   UNION ALL (
-  WITH pairs AS (SELECT *, lead(token) OVER (PARTITION BY word ORDER BY place) AS follows FROM state),
+  WITH pairs AS (
+    SELECT *, lead(token) OVER everything AS follows, lead(word) OVER everything AS next_word
+    FROM state WINDOW everything AS (ORDER BY word, place)),
   best AS (
-    SELECT word, min(merged::BIGINT * 4294967296 + place) AS best
-    FROM pairs JOIN merges ON token = first AND follows = second GROUP BY word),
-  seen AS (
-    SELECT pairs.*, best, lag(place) OVER (PARTITION BY pairs.word ORDER BY place) AS before
-    FROM pairs JOIN best USING (word))
-  SELECT step + 1, word, place, CASE WHEN place = best & 4294967295 THEN (best >> 32)::INTEGER ELSE token END
-  FROM seen WHERE before IS DISTINCT FROM (best & 4294967295)))
-SELECT word, place, token FROM state QUALIFY step = max(step) OVER (PARTITION BY word) ORDER BY word, place
+    SELECT word, min(merged * 4096 + place * 64 + size) AS best
+    FROM pairs JOIN merges ON token = first AND follows = second WHERE next_word = word GROUP BY word)
+  SELECT step + 1, word, place, CASE WHEN place = (best >> 6) & 63 THEN best >> 12 ELSE token END
+  FROM state JOIN best USING (word) WHERE place <> ((best >> 6) & 63) + (best & 63)))
+SELECT word, place, token
+FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step) ORDER BY word, place
 """
 
 # Of pairs that overlap, as in a row of equal tokens, every second one is contracted, from the left.
@@ -96,8 +97,9 @@ def vocabulary(path: str) -> Vocabulary:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     database = duckdb.connect(config={"threads": 1})
     halves = ((t[:i], t[i:], rank) for t, rank in ranks.items() for i in range(1, len(t)))
-    rows = np.array([(ranks[a], ranks[b], rank) for a, b, rank in halves if a in ranks and b in ranks], np.int32).reshape(-1, 3)
-    merges = pa.table({"first": rows[:, 0], "second": rows[:, 1], "merged": rows[:, 2]})
+    rows = [(ranks[a], ranks[b], rank, len(a)) for a, b, rank in halves if a in ranks and b in ranks]
+    rows = np.array(rows, np.int32).reshape(-1, 4)
+    merges = pa.table(dict(zip(["first", "second", "merged", "size"], rows.T, strict=True)))
     tokens = pa.table({"token": pa.array(list(ranks.values()), pa.int32()), "bytes": [t.hex() for t in ranks]})
     for name, table in (("merges", merges), ("vocabulary", tokens)):
         database.register("given", table)
@@ -153,9 +155,10 @@ def _segments(chunk: Chunk) -> tuple[pa.Array, np.ndarray]:
     """
     data = chunk.data
     word = (data > 0x20) & (data < 0x7F) | (data >= 0xC3) & (data < 0xE1)  # no white space starts with these bytes
-    cuts = np.flatnonzero((data[:-1] == 0x20) & word[1:])
-    starts = np.unique(np.concatenate((chunk.offsets[:-1], cuts)))
-    starts = starts[starts < len(data)]
+    begins = np.zeros(len(data) + 1, bool)
+    begins[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & word[1:]
+    begins[chunk.offsets] = True
+    starts = np.flatnonzero(begins[:-1])
     ends = np.append(starts, len(data)).astype(np.int64)
     buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))]
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), buffers), np.searchsorted(starts, chunk.offsets)
@@ -190,10 +193,12 @@ class Encoder:
         coded = segments.dictionary_encode()
         if len(self.segments) > KNOWN_SEGMENTS:
             self.segments, self.ids = self.segments[:0], self.ids[:0]
-        new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, value_set=self.segments)))
-        if len(new):
-            self._learn(new)
-        found = self.ids.take(pc.index_in(coded.dictionary, value_set=self.segments).take(coded.indices))
+        places = pc.index_in(coded.dictionary, value_set=self.segments).to_numpy(zero_copy_only=False)
+        new = np.isnan(places) if places.dtype.kind == "f" else np.zeros(len(places), bool)
+        if new.any():
+            places[new] = len(self.segments) + np.arange(np.count_nonzero(new))
+            self._learn(coded.dictionary.filter(pa.array(new)))
+        found = self.ids.take(pa.array(places.astype(np.int64)[coded.indices.to_numpy()]))
         ends = np.concatenate(([0], np.cumsum(pc.list_value_length(found).to_numpy())))
         return found.flatten().to_numpy(), ends[first]
 
