@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from staylens.llm.columns import if_small, join_spread, text_or_empty
 from staylens.llm.components import components
@@ -113,7 +114,7 @@ def shingle_prefixes(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(prefixes, columns)
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(BooleanType())
 def _reach_threshold(texts: pa.Array, others: pa.Array) -> pa.Array:
     """Whether two texts' sets of shingles have a similarity of 0.8 or more."""
     sets = [[np.unique(s) for chunk in chunks(side) for s in shingles_per_text(chunk, SHINGLE_WORDS)] for side in (texts, others)]
