@@ -51,15 +51,16 @@ def _with_siblings(nodes: DataFrame) -> DataFrame:
     run = F.sequence(start, F.least(start + RUN - 1, F.col("size") - 1))
     sibling = F.explode_outer(F.array_remove(run, F.col("place"))).alias("sibling")
     others = nodes.select("tree", F.col("place").alias("sibling"), F.col("digest").alias("other"))
-    joined = nodes.select("*", sibling).join(others, ["tree", "sibling"], "left")
-    found = joined.groupBy(*nodes.columns).agg(F.sort_array(F.collect_list(F.struct("sibling", "other"))).alias("run"))
+    joined = nodes.select("tree", "place", sibling).join(others, ["tree", "sibling"], "left")
+    found = joined.groupBy("tree", "place").agg(F.sort_array(F.collect_list(F.struct("sibling", "other"))).alias("run"))
 
     def side(is_there) -> Column:
         text = F.transform(F.filter("run", lambda x: is_there(x["sibling"])), lambda x: F.hex(x["other"]))
         return F.unhex(F.array_join(text, ""))
 
     before, after = side(lambda at: at < F.col("place")), side(lambda at: at > F.col("place"))
-    return found.select(*nodes.columns, before.alias("before"), after.alias("after"))
+    found = found.select("tree", "place", before.alias("before"), after.alias("after"))
+    return nodes.join(found, ["tree", "place"]).select(*nodes.columns, "before", "after")
 
 
 def _grown(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
