@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staylens.functions.dates import lenient_date
 from staylens.functions.stays import stay_type
 from staylens.operators.intervals import dated_stays
-from staylens.operators.latest import latest_per_key
+from staylens.operators.latest import latest_per_key, splittable
 from staylens.operators.records import accepted, evaluate_once, parse_weather
 
 #: Characters of a geohash that neighbours share: at most and at least.
@@ -59,7 +59,7 @@ def weather_over_stays(bookings: DataFrame, readings: DataFrame) -> DataFrame:
     # Behind a generator the join gets a shuffle of its own, in which Spark can split a frequent stay.
     weather = evaluate_once(weather, [F.col(c).alias(c) for c in weather.columns])
     none = lambda counted: F.coalesce(counted, F.lit(0)).alias(counted)
-    return stays.join(weather, interval, "left").select(
+    return stays.join(splittable(weather), interval, "left").select(
         "id", "hotel_id", "srch_ci", "srch_co", stay_type(F.datediff("check_out", "check_in")).alias("stay_type"),
         none("days_read"), none("warm_days"), "avg_tmp", "trend",
     )

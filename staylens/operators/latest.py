@@ -20,6 +20,7 @@ from staylens.operators.records import (
     HOTEL_COLUMNS,
     WEATHER_COLUMNS,
     accepted,
+    evaluate_once,
     parse_hotels,
     parse_weather,
 )
@@ -72,6 +73,15 @@ def latest_weather(weather_messages: DataFrame, with_position: bool = False) ->
     )
 
 
+def splittable(table: DataFrame) -> DataFrame:
+    """A per-key table for a join with single bookings.
+
+    Its aggregate would lend the join its partitioning, and Spark then cannot split a very frequent
+    key over several tasks. Behind a generator the join gets a shuffle of its own, which it can split.
+    """
+    return evaluate_once(table, [F.col(c) for c in table.columns])
+
+
 def keyed_messages(parsed: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per key over all parsed messages: how many there are and the latest one.
 

@@ -21,6 +21,7 @@ from staylens.functions.text import (
     split_exact,
 )
 from staylens.operators.records import HOTEL_FIELD_COUNT, WEATHER_FIELD_COUNT
+from staylens.sources.bookings import MALFORMED
 
 # Accuracy of the quantile sketch: its rank error is at most stays / accuracy, ten times inside a
 # 1% rank bound, with summaries a tenth the size of Spark's default accuracy.
@@ -85,14 +86,21 @@ def rejected_messages(messages: DataFrame, source: str, reason: Column) -> DataF
 
 
 def rejected_bookings(bookings: DataFrame, source: str = "bookings") -> DataFrame:
-    """Booking rows that cannot be typed, in quarantine form; the record is the id text."""
+    """Booking rows that cannot be typed, in quarantine form; the record is the id text.
+
+    Rows read with their malformed text keep that as the record, and it is their reason.
+    """
+    record, reason = F.col("id"), booking_reject_reason()
+    if MALFORMED in bookings.columns:
+        record = F.coalesce(MALFORMED, record)
+        reason = F.when(F.col(MALFORMED).isNotNull(), F.lit("more or fewer fields than the header")).otherwise(reason)
     return (
         bookings.select(
             F.lit(source).alias("source"),
             F.lit(None).cast("int").alias("partition"),
             F.lit(None).cast("bigint").alias("offset"),
-            F.col("id").alias("record"),
-            booking_reject_reason().alias("reason"),
+            record.alias("record"),
+            reason.alias("reason"),
         )
         .where(F.col("reason").isNotNull())
     )

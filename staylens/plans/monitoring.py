@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.stays import is_warm
 from staylens.operators import history, latest, quality, records, report, stays
 from staylens.plans.parsing import year_bookings
 from staylens.plans.report import DEFAULT_YEAR
@@ -109,11 +110,42 @@ def keyed_run_counts(
 def run_counts(
     year_rows: DataFrame, hotel_messages: DataFrame, weather_messages: DataFrame
 ) -> DataFrame:
-    """Row counts of every input and stage of a report run, as (metric, value) rows."""
-    day_counts, hotel_keyed, weather_keyed = keyed_inputs(year_rows, hotel_messages, weather_messages)
-    weather = latest.latest_from_keyed(weather_keyed, ["hotel_id", "wthr_date"], ["avg_tmp"])
-    counts = report.warm_day_counts(day_counts, weather)
-    return keyed_run_counts(day_counts, hotel_keyed, weather_keyed, counts)
+    """Row counts of every input and stage of a report run, as (metric, value) rows.
+
+    Each input is read once. Bookings and readings are stacked and grouped by hotel and day text, which
+    matches them without a join; sums per hotel and then over all hotels give every count.
+    """
+    bookings = records.cast_bookings(year_rows)
+    ok = ~F.col("rejected")
+    no, one = F.lit(0), F.lit(1)
+    booked = bookings.select(
+        "hotel_id", F.col("srch_ci").alias("day"), one.alias("booking_rows"), (~ok).cast("int").alias("bookings_rejected"),
+        ok.cast("int").alias("stays"), no.alias("weather_messages"), no.alias("weather_messages_rejected"),
+        F.lit(None).cast("struct<partition:int,offset:bigint,avg_tmp:double>").alias("reading"),
+    )
+    read = records.parse_weather(weather_messages).select(
+        "hotel_id", F.col("wthr_date").alias("day"), no.alias("booking_rows"), no.alias("bookings_rejected"),
+        no.alias("stays"), one.alias("weather_messages"), (~ok).cast("int").alias("weather_messages_rejected"),
+        F.when(ok, F.struct("partition", "offset", "avg_tmp")).alias("reading"),
+    )
+    counted = ["booking_rows", "bookings_rejected", "weather_messages", "weather_messages_rejected"]
+    added = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counted]
+    days = booked.unionByName(read).groupBy("hotel_id", "day").agg(
+        *added, F.sum("stays").alias("stays"), F.max("reading").alias("reading")
+    )
+    warm = is_warm("reading.avg_tmp")
+    hotels = days.groupBy("hotel_id").agg(
+        *added, F.count("reading").alias("weather_hotel_days"), F.sum(F.when(warm, F.col("stays")).otherwise(0)).alias("marked_stays")
+    )
+    matched = hotels.agg(
+        *added,
+        F.count_if(F.col("weather_hotel_days") > 0).alias("weather_hotels"),
+        F.count_if(F.col("marked_stays") > 0).alias("report_hotels"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("weather_hotel_days", "marked_stays")],
+    )
+    hotel_keyed = latest.keyed_messages(records.parse_hotels(hotel_messages), ["hotel_id"], [])
+    known = latest.keyed_counts(hotel_keyed, "hotel_id").toDF("hotel_messages", "hotel_messages_rejected", "hotels")
+    return quality.metric_rows(matched, matched.columns).unionByName(quality.metric_rows(known, known.columns))
 
 
 def load_stats(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:

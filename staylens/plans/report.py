@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from staylens.functions.dates import batch_timestamp, lenient_date
 from staylens.functions.stays import STAY_LABELS, stay_label
 from staylens.operators import latest, report, stays
-from staylens.operators.records import evaluate_once
 from staylens.plans.parsing import year_bookings
 from staylens.sources.tables import read_bookings, read_hotel_topic, read_weather_topic
 
@@ -34,29 +33,20 @@ def _hotels(spark: SparkSession, folder: str, columns: tuple[str, ...] = ("name"
     return latest.latest_hotels(read_hotel_topic(spark, folder), columns=columns)
 
 
-def _splittable(table: DataFrame) -> DataFrame:
-    """A per-key table for a join with single bookings.
-
-    Its aggregate would lend the join its partitioning, and Spark then cannot split a very frequent
-    key over several tasks. Behind a generator the join gets a shuffle of its own, which it can split.
-    """
-    return evaluate_once(table, [F.col(c) for c in table.columns])
-
-
 def join_checkin_weather(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Typed bookings of a year with the latest reading of their hotel on their exact check-in text."""
-    return stays.join_checkin_weather(_typed_year(spark, folder, year), _splittable(_weather(spark, folder)))
+    return stays.join_checkin_weather(_typed_year(spark, folder, year), latest.splittable(_weather(spark, folder)))
 
 
 def mark_stays(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The marked stays of a year: bookings whose check-in day was warm, with temperature and class."""
-    return stays.mark_stays(_typed_year(spark, folder, year), _splittable(_weather(spark, folder)))
+    return stays.mark_stays(_typed_year(spark, folder, year), latest.splittable(_weather(spark, folder)))
 
 
 def join_hotel_name(spark: SparkSession, folder: str) -> DataFrame:
     """Every typed booking with its hotel's current name; unknown hotels keep a null name."""
     typed = stays.typed_bookings(read_bookings(spark, folder)).select("id", "hotel_id")
-    return report.join_hotel_name(typed, _splittable(_hotels(spark, folder)))
+    return report.join_hotel_name(typed, latest.splittable(_hotels(spark, folder)))
 
 
 def stay_counts(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:

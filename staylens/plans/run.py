@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from staylens.operators import latest, report, stays
 from staylens.plans import monitoring
 from staylens.plans.report import DEFAULT_YEAR, all_years_report
-from staylens.sources.bookings import DEFAULT_SEPARATOR, scan_delimited, scan_year_slice
+from staylens.sources.bookings import DEFAULT_SEPARATOR, MALFORMED, scan_delimited, scan_records
 from staylens.sources.sinks import csv_write_options, path_exists, shared_checkpoint_dir, write_report_csv, write_table
 from staylens.sources.topics import TopicSource, scan_topic
 
@@ -53,15 +53,17 @@ class ReportRun:
     run_time: dt.datetime | str | None = None
     strict: bool = False
     sep: str = DEFAULT_SEPARATOR
+    multiline: bool = True
     marked_stays_output: str | None = None
     quarantine_output: str | None = None
     stats: dict[str, int] = field(default_factory=dict)
 
 
 def _inputs(spark: SparkSession, run: ReportRun) -> tuple[DataFrame, DataFrame, DataFrame]:
-    bookings = scan_year_slice(spark, run.bookings_root, run.year, run.sep).withColumn(
-        "year", F.lit(int(run.year))
-    )
+    folder = f"{run.bookings_root.rstrip('/')}/year={int(run.year)}"
+    bookings = scan_records(spark, folder, run.sep, run.multiline).withColumn("year", F.lit(int(run.year)))
+    # Without an id, a malformed record counts as a rejected row like any other.
+    bookings = bookings.withColumn("id", F.when(F.col(MALFORMED).isNull(), F.col("id")))
     return bookings, scan_topic(spark, run.hotels), scan_topic(spark, run.weather)
 
 
@@ -119,7 +121,7 @@ def run_report(spark: SparkSession, run: ReportRun) -> dict[str, int]:
     if run.marked_stays_output or run.quarantine_output:
         bookings, hotel_messages, weather_messages = _inputs(spark, run)
         if run.marked_stays_output:
-            marked = stays.mark_stays(stays.typed_bookings(bookings), weather)
+            marked = stays.mark_stays(stays.typed_bookings(bookings), latest.splittable(weather))
             write_table(marked, run.marked_stays_output)
         if run.quarantine_output:
             write_table(
@@ -180,6 +182,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--weather-dump", dest="weather_dump", help="parquet dump of the weather topic")
     p.add_argument("--strict", action="store_true")
     p.add_argument("--all-years", action="store_true", help="backfill every year")
+    p.add_argument("--single-line-records", action="store_true", help="no booking holds a line break; splits large files")
     p.add_argument("--run-time", help="report time stamp, 'yyyy-MM-dd HH:mm:ss[.SSS]'; default now")
     p.add_argument("--marked-stays-output", help="also write the marked stays as parquet here")
     p.add_argument("--quarantine-output", help="also write the rejected input rows here")
@@ -197,6 +200,7 @@ def main(argv: list[str] | None = None) -> None:
         year=args.year,
         run_time=args.run_time,
         strict=args.strict,
+        multiline=not args.single_line_records,
         marked_stays_output=args.marked_stays_output,
         quarantine_output=args.quarantine_output,
     )

@@ -74,7 +74,7 @@ def publish_tables(
     bookings = scan_delimited(spark, bookings_root, sep)
     if years:
         bookings = bookings.where(F.col("year").isin([int(y) for y in years]))
-    marked = stays.mark_stays(stays.typed_bookings(bookings), weather_table, extra=["year"])
+    marked = stays.mark_stays(stays.typed_bookings(bookings), latest.splittable(weather_table), extra=["year"])
     write_table(marked, paths["marked_stays"], ["year"])
     write_table(monitoring.quarantine(bookings, hotel_messages, weather_messages), paths["quarantine"])
     return paths

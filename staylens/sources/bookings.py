@@ -6,7 +6,9 @@ Every column is read as text. There is no type inference and no trimming; typing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Columns of a booking file, in file order.
@@ -35,6 +37,12 @@ BOOKING_COLUMNS = [
 
 DEFAULT_SEPARATOR = ";"
 
+# Column with the whole text of a record that has more or fewer fields than its file's header.
+MALFORMED = "malformed_record"
+
+# A quoted field, at the start of a record or behind a separator; quotes inside are doubled.
+_QUOTED_FIELD = r'(^|{sep})"[^"]*+(?:""[^"]*+)*+"'
+
 
 def csv_read_options(sep: str = DEFAULT_SEPARATOR, multiline: bool = True) -> dict[str, str]:
     """Reader options for booking files: header line, all text, nothing trimmed, empty field is null.
@@ -82,6 +90,32 @@ def scan_year_slice(
     return spark.read.options(**csv_read_options(sep, multiline)).csv(f"{root.rstrip('/')}/year={int(year)}")
 
 
+def scan_records(
+    spark: SparkSession,
+    path: str,
+    sep: str = DEFAULT_SEPARATOR,
+    multiline: bool = True,
+    pattern: str = "*.csv",
+) -> DataFrame:
+    """Like :func:`scan_delimited`, with the text of each malformed record in the column ``MALFORMED``.
+
+    The column is null for records with as many fields as the header. The other columns of a malformed
+    record hold what could be read of it, so that surplus fields are not lost unnoticed. ``pattern`` names
+    the files to read.
+    """
+    # Fields are only counted when the parser reads them all.
+    options = csv_read_options(sep, multiline) | {"pathGlobFilter": pattern, "columnPruning": "false"}
+    header = spark.read.options(**options, recursiveFileLookup="true").csv(path).schema
+    schema = ", ".join(f"`{name}` string" for name in [*header.names, MALFORMED])
+    return spark.read.schema(schema).options(**options, columnNameOfCorruptRecord=MALFORMED).csv(path)
+
+
+def field_count(record: Column | str, sep: str = DEFAULT_SEPARATOR) -> Column:
+    """How many fields the text of a record has; separators inside quotes do not count."""
+    plain = F.regexp_replace(record, _QUOTED_FIELD.format(sep=re.escape(sep)), "$1")
+    return F.size(F.split(plain, re.escape(sep), -1))
+
+
 def year_slice(bookings: DataFrame, year: int) -> DataFrame:
     """Rows of one year of an already loaded booking table that carries a ``year`` column."""
     return bookings.where(F.col("year") == F.lit(int(year)))
