@@ -3,10 +3,11 @@
 Seven heuristics look at a whole text and vote good, bad or not at all. Expectation-maximisation over
 all texts estimates how often each heuristic votes how on good and on bad texts, and from that the
 probability that a text is good given all its votes. These probabilities are the labels of a linear
-scorer over hashed word shapes, which also judges texts that the heuristics disagree on.
+scorer over hashed words and word shapes, which also judges texts that the heuristics disagree on and
+learns words that good or bad texts prefer.
 
 Votes form at most 3**7 patterns, so the estimation works on pattern counts; the scorer's weights
-have ``SHAPES`` entries. Both are aggregated over all texts and bounded in size.
+have ``FEATURES`` entries. Both are aggregated over all texts and bounded in size.
 """
 
 from __future__ import annotations
@@ -41,7 +42,9 @@ LEAST_WORDS = 10
 #: A bad vote is taken to be at most this frequent on good texts. Each kind of bad text sets off only
 #: one or two heuristics; without the bound, a rare kind would pass for errors on good texts.
 MOST_FALSE_ALARMS = 0.001
-SHAPES = 1 << 18
+FEATURES = 1 << 18
+#: So many texts' worth of words of either kind are believed before a feature is seen; rare ones so weigh little.
+BELIEF = 0.1
 BINS = 400
 
 _UPPER, _LETTER, _SYMBOL, _BANG, _PIPE = (np.zeros(256, bool) for _ in range(5))
@@ -54,15 +57,15 @@ _PIPE[[ord("|"), ord("\t")]] = True
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Probability of good per vote pattern, weight per word shape, and its mean on good texts."""
+    """Weight per hashed feature of a word, and the curve from a text's mean weight to a probability."""
 
-    posterior: np.ndarray
     weights: np.ndarray
-    typical: float
+    intercept: float
+    slope: float
 
 
-def _word_traits(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """One row per heuristic, true for each word that counts for it; and each text's first word."""
+def _word_traits(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One row per heuristic, true for each word that counts for it; each text's first word; and hashes of words."""
     spans = words(chunk)
     n = len(spans.starts)
 
@@ -77,17 +80,16 @@ def _word_traits(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     same[1:] = (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])
     again = np.zeros(n, bool)
     runs = shingle_hashes(hashes, 3)
-    if len(runs):
-        runs = runs ^ mixed(text[: len(runs)])  # a run counts as seen in its own text only
-        _, first_seen = np.unique(runs, return_index=True)
-        again[: len(runs)] = True
-        again[first_seen] = False
+    own = np.flatnonzero(text[: len(runs)] == text[2:][: len(runs)])  # runs inside one text
+    _, first_seen = np.unique(runs[own] ^ mixed(text[own]), return_index=True)  # seen before in the same text
+    again[own] = True
+    again[own[first_seen]] = False
     pipe = inside(_PIPE) > 0
     cell = np.zeros(n, bool)
-    cell[:-1] |= pipe[1:]
+    cell[:-1] |= pipe[1:] & (text[1:] == text[:-1])
     symbols = inside(_SYMBOL) > 0
     traits = np.array([symbols, (upper > 1) & (upper * 2 > letter), inside(_BANG) > 0, same, again, letter > 3, pipe | cell])
-    return traits, spans.first
+    return traits, spans.first, hashes
 
 
 def _votes(traits: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -102,13 +104,22 @@ def _votes(traits: np.ndarray, first: np.ndarray) -> np.ndarray:
     return pattern
 
 
-def _shapes(traits: np.ndarray) -> np.ndarray:
-    """A hashed shape for each word from its own traits and those of the word before."""
+def _features(traits: np.ndarray, first: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Two hashed features of each word: itself, and its shape, from its own traits and those of the word before."""
     own = np.zeros(traits.shape[1], np.uint64)
     for trait in traits:
         own = own * np.uint64(2) + trait
     before = np.concatenate((own[:1], own[:-1]))
-    return (mixed(own * np.uint64(1 << len(HEURISTICS)) + before + np.uint64(1)) % np.uint64(SHAPES)).astype(np.int64)
+    before[first[:-1][np.diff(first) > 0]] = 0
+    shapes = mixed(own * np.uint64(1 << len(HEURISTICS)) + before + np.uint64(1))
+    return (np.array([hashes, shapes]) % np.uint64(FEATURES)).astype(np.int64)
+
+
+def _mean_weights(weights: np.ndarray, traits: np.ndarray, first: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Mean weight of each text's words; 0 for a text without words."""
+    n = np.diff(first)
+    each = weights[_features(traits, first, hashes)].sum(axis=0)
+    return np.bincount(np.repeat(np.arange(len(n)), n), each, len(n)) / np.maximum(n, 1)
 
 
 def estimate_labels(patterns: np.ndarray, n: np.ndarray, rounds: int = 200) -> np.ndarray:
@@ -142,62 +153,74 @@ def train_quality(documents: DataFrame) -> QualityModel:
 
     @F.arrow_udf("int")
     def votes(text: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([_votes(*_word_traits(chunk)) for chunk in chunks(text)]), pa.int32())
+        return pa.array(np.concatenate([_votes(*_word_traits(chunk)[:2]) for chunk in chunks(text)]), pa.int32())
 
     rows = texts.groupBy(votes("text").alias("pattern")).count().collect()  # at most PATTERNS rows
     posterior = estimate_labels(np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], float))
     shared = spark.sparkContext.broadcast(posterior)
 
-    def count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        good, bad = np.zeros(SHAPES), np.zeros(SHAPES)
+    def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        good, bad = np.zeros(FEATURES), np.zeros(FEATURES)
         for batch in batches:
             for chunk in chunks(batch.column(0)):
-                traits, first = _word_traits(chunk)
+                traits, first, hashes = _word_traits(chunk)
                 each = np.diff(first)
-                weight = np.repeat(shared.value[_votes(traits, first)] / np.maximum(each, 1), each)
                 share = np.repeat(1 / np.maximum(each, 1), each)  # a text counts once, whatever its length
-                shapes = _shapes(traits)
-                good += np.bincount(shapes, weight, SHAPES)
-                bad += np.bincount(shapes, share - weight, SHAPES)
+                weight = share * np.repeat(shared.value[_votes(traits, first)], each)
+                for feature in _features(traits, first, hashes):
+                    good += np.bincount(feature, weight, FEATURES)
+                    bad += np.bincount(feature, share - weight, FEATURES)
         used = np.flatnonzero(good + bad)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(good[used]), pa.array(bad[used])], ["shape", "good", "bad"])
-
-    counts = texts.mapInArrow(count_shapes, "shape long, good double, bad double").groupBy("shape")
-    found = counts.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toArrow()  # at most SHAPES rows
-    shape, good, bad = (found[k].to_numpy() for k in ("shape", "good", "bad"))
-    spread, weights = np.zeros(SHAPES), np.zeros(SHAPES)
-    spread[shape] = good
-    weights[shape] = np.log((good + 0.1) / (good.sum() + 1)) - np.log((np.maximum(bad, 0) + 0.1) / (max(bad.sum(), 0) + 1))
-    return QualityModel(posterior, weights, float(weights @ spread / max(good.sum(), 1e-9)))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(good[used]), pa.array(bad[used])], ["feature", "good", "bad"])
+
+    counts = texts.mapInArrow(count_features, "feature long, good double, bad double").groupBy("feature")
+    found = counts.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toArrow()  # at most FEATURES rows
+    feature, good, bad = (found[k].to_numpy() for k in ("feature", "good", "bad"))
+    all_good, all_bad = max(good.sum(), 1e-9), max(bad.sum(), 1e-9)
+    either = all_good + all_bad
+    weights = np.zeros(FEATURES)
+    weights[feature] = np.log((good + BELIEF * all_good / either) / all_good)
+    weights[feature] -= np.log((np.maximum(bad, 0) + BELIEF * all_bad / either) / all_bad)
+    known = spark.sparkContext.broadcast(weights)
+
+    @F.arrow_udf("bin int, good double")
+    def placed(text: pa.Array) -> pa.Array:
+        bins, good = [], []
+        for chunk in chunks(text):
+            traits, first, hashes = _word_traits(chunk)
+            raw = np.clip(_mean_weights(known.value, traits, first, hashes), -10, 10)
+            bins.append(np.where(np.diff(first) < LEAST_WORDS, -1, np.rint((raw + 10) * BINS / 20)))
+            good.append(shared.value[_votes(traits, first)])
+        columns = [pa.array(np.concatenate(bins).astype(np.int32)), pa.array(np.concatenate(good))]
+        return pa.StructArray.from_arrays(columns, ["bin", "good"])
+
+    judged = texts.select(placed("text").alias("at")).groupBy("at.bin").agg(F.sum("at.good").alias("good"), F.count("*").alias("n"))
+    rows = [row for row in judged.collect() if row["bin"] >= 0]  # at most BINS + 1 rows
+    x, good, n = (np.array([row[k] for row in rows], float) for k in ("bin", "good", "n"))
+    return QualityModel(weights, *fit_logistic(x * 20 / BINS - 10, good, n))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """``documents`` with ``score`` (0 to 1, higher: better) and ``kept`` (whether it is at least 0.5).
 
-    Columns of those two names are replaced. A null text counts as empty; a text of fewer
-    than ``LEAST_WORDS`` words is filled up with typical ones, so an empty one scores as a typical text.
+    A text's score depends on that text and the model alone. Columns of those two names are replaced. Null
+    texts and texts without words score 0. One of fewer than ``LEAST_WORDS`` words is filled up with words
+    that say nothing, so its score lies nearer to 0.5 the shorter it is.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("raw double, good double")
+    @F.arrow_udf("double")
     def judge(texts: pa.Array) -> pa.Array:
-        known, raw, good = shared.value, [], []
+        known, scores = shared.value, []
         for chunk in chunks(texts):
-            traits, first = _word_traits(chunk)
-            total = np.concatenate(([0], np.cumsum(known.weights[_shapes(traits)])))
-            missing = np.maximum(LEAST_WORDS - np.diff(first), 0)
-            raw.append((np.diff(total[first]) + missing * known.typical) / (np.diff(first) + missing))
-            good.append(known.posterior[_votes(traits, first)])
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(raw)), pa.array(np.concatenate(good))], ["raw", "good"])
-
-    judged = documents.select("*", judge(text_or_empty()).alias("_judged"))
-    step = F.round(F.greatest(F.least("_judged.raw", F.lit(10.0)), F.lit(-10.0)) * BINS / 20)
-    bins = judged.groupBy(step.alias("bin")).agg(F.sum("_judged.good").alias("good"), F.count("*").alias("n"))
-    rows = bins.collect()  # at most BINS + 1 rows
-    x, good, n = (np.array([row[k] for row in rows], float) for k in ("bin", "good", "n"))
-    intercept, slope = fit_logistic(x * 20 / BINS, good, n)
-    score = 1 / (1 + F.exp(-(F.lit(intercept) + slope * F.col("_judged.raw"))))
-    return judged.withColumn("score", score).withColumn("kept", F.col("score") >= 0.5).drop("_judged")
+            traits, first, hashes = _word_traits(chunk)
+            n = np.diff(first)
+            margin = known.intercept + known.slope * _mean_weights(known.weights, traits, first, hashes)
+            margin *= np.minimum(n / LEAST_WORDS, 1)
+            scores.append(np.where(n > 0, 1 / (1 + np.exp(-np.clip(margin, -50, 50))), 0))
+        return pa.array(np.concatenate(scores))
+
+    return documents.withColumn("score", judge(text_or_empty())).withColumn("kept", F.col("score") >= 0.5)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
