@@ -1,6 +1,6 @@
 """Benchmark passages inside training documents, found by greedy string tiling.
 
-A document and a benchmark item are compared only where they share a seed, a run of ``LEAST_TILE``
+A document and a benchmark item are compared only where they share a seed, a run of ``SEED_WORDS``
 words. Seeds are joined by their hashes; a Bloom filter of fixed size drops documents without any
 seed before the join. Each remaining pair is tiled: the longest match of unmarked words is marked
 first, then the next, down to tiles of ``LEAST_TILE`` words, wherever they lie in the document. An
@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 from staylens.llm.columns import text_or_empty
 from staylens.llm.vectors import chunks, mixed, shingle_hashes, shingles_per_text, word_hashes, words
 
-LEAST_TILE = 5
+SEED_WORDS = 5
+LEAST_TILE = 3
 #: Below a whole item, because reordered sentences of fewer than LEAST_TILE words are in no tile.
 LEAST_COVERAGE = 0.6
 FILTER_BITS = 24
+#: Pairs of equal places looked at together; very repetitive texts have many.
+MOST_MATCHES = 1 << 20
 
 
 def _spots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +41,7 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("item_id").to_numpy(zero_copy_only=False)
         for chunk in chunks(batch.column("text")):
-            found = [np.unique(s) for s in shingles_per_text(chunk, LEAST_TILE)]
+            found = [np.unique(s) for s in shingles_per_text(chunk, SEED_WORDS)]
             each = np.repeat(ids[chunk.start : chunk.stop], [len(s) for s in found])
             seeds = np.concatenate(found)
             one, two = _spots(seeds)
@@ -60,22 +63,17 @@ def tile(document: np.ndarray, item: np.ndarray, least: int = LEAST_TILE) -> lis
     while least and length >= least:
         found = []
         here, there = shingle_hashes(item, length), shingle_hashes(document, length)
-        at: dict[int, list[int]] = {}
-        for i in np.flatnonzero(_all_free(free_item, length)):
-            at.setdefault(int(here[i]), []).append(int(i))
-        if at and len(there):
-            likely = np.isin(there, np.fromiter(at, np.uint64, len(at))) & _all_free(free_document, length)
-            for d in np.flatnonzero(likely).tolist():
-                for i in at[int(there[d])]:
-                    if i and d and free_item[i - 1] and free_document[d - 1] and item[i - 1] == document[d - 1]:
-                        continue  # part of a match that starts earlier
-                    n = 0
-                    while i + n < len(item) and d + n < len(document) and item[i + n] == document[d + n]:
-                        if not (free_item[i + n] and free_document[d + n]):
-                            break
-                        n += 1
-                    if n >= length:
-                        found.append((-n, d, i))
+        for starts, places in _matches(there, here, _all_free(free_document, length), _all_free(free_item, length)):
+            # Left out are parts of matches that start earlier.
+            inner = (starts > 0) & (places > 0)
+            inner[inner] = document[starts[inner] - 1] == item[places[inner] - 1]
+            inner[inner] = free_document[starts[inner] - 1] & free_item[places[inner] - 1]
+            for d, i in zip(starts[~inner].tolist(), places[~inner].tolist(), strict=True):
+                most = min(len(item) - i, len(document) - d)
+                same = (item[i : i + most] == document[d : d + most]) & free_item[i : i + most] & free_document[d : d + most]
+                n = most if same.all() else int(np.argmin(same))
+                if n >= length:
+                    found.append((-n, d, i))
         again = False
         for n, d, i in sorted(found):
             if free_item[i : i - n].all() and free_document[d : d - n].all():
@@ -88,6 +86,22 @@ def tile(document: np.ndarray, item: np.ndarray, least: int = LEAST_TILE) -> lis
     return tiles
 
 
+def _matches(there: np.ndarray, here: np.ndarray, free_there: np.ndarray, free_here: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places with equal hashes in a document and an item, for so many places of the document at a time."""
+    free = np.flatnonzero(free_here)
+    order = free[np.argsort(here[free], kind="stable")]
+    known = here[order]
+    hits = np.flatnonzero(free_there)
+    first, last = np.searchsorted(known, there[hits]), np.searchsorted(known, there[hits], "right")
+    some = last > first
+    hits, first, n = hits[some], first[some], (last - first)[some]
+    step = max(MOST_MATCHES // max(len(here), 1), 1)
+    for k in range(0, len(hits), step):
+        each = n[k : k + step]
+        within = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+        yield np.repeat(hits[k : k + step], each), order[np.repeat(first[k : k + step], each) + within]
+
+
 def _all_free(free: np.ndarray, length: int) -> np.ndarray:
     total = np.concatenate(([0], np.cumsum(free)))
     return total[length:] - total[:-length] == length
@@ -102,7 +116,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least_coverage: flo
     """``doc_id, item_id, coverage, tiles`` for each item of ``benchmark(item_id, text)`` found in a document.
 
     ``coverage`` is the share of the item's words under tiles, ``tiles`` their number. An item of fewer
-    than ``LEAST_TILE`` words must occur whole, as a document of its own. Null and empty texts match
+    than ``SEED_WORDS`` words must be a document of its own: inside others, so few words are no proof. Null and empty texts match
     nothing; repeated items are each reported; other columns are left aside.
     """
     spark: SparkSession = documents.sparkSession
@@ -119,7 +133,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least_coverage: flo
         for batch in batches:
             rows, found = [], []
             for chunk in chunks(batch.column("text")):
-                each = list(shingles_per_text(chunk, LEAST_TILE))
+                each = list(shingles_per_text(chunk, SEED_WORDS))
                 ends = np.cumsum([len(s) for s in each])
                 flat = np.concatenate(each)
                 one, two = _spots(flat)

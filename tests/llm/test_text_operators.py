@@ -88,6 +88,20 @@ def test_contamination_finds_reordered_passages(spark):
     assert sorted((r["doc_id"], r["item_id"], r["coverage"], r["tiles"]) for r in found) == [(1, 7, 1.0, 1), (2, 7, 1.0, 2)]
 
 
+def test_contamination_finds_reordered_short_sentences(spark):
+    vocabulary = _vocabulary(4, "klmnopqrst")
+    sentences = [_prose(i, 3 + 3 * (i == 5), vocabulary) for i in range(12)]
+    around = _prose(2, 50, _vocabulary(3, "uvwxyz"))
+    moved = [sentences[i] for i in (3, 0, 9, 5, 11, 7, 1, 4, 10, 8, 2, 6)]
+    items = spark.createDataFrame([(1, " ".join(sentences))], "item_id long, text string")
+    found = contamination.contaminated(_table(spark, [(1, f"{around} {' '.join(moved)}"), (2, around)]), items).collect()
+    assert [(r["doc_id"], r["coverage"]) for r in found] == [(1, 1.0)]
+
+
+def test_very_repetitive_texts_are_tiled_once():
+    assert contamination.tile(np.zeros(50_000, np.uint64), np.zeros(200, np.uint64)) == [(0, 0, 200)]
+
+
 def test_tiles_do_not_overlap():
     chosen = np.random.default_rng(4)
     for _ in range(200):
