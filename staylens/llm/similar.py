@@ -38,6 +38,8 @@ MOST_RANKED = 1 << 20
 LEAST_RANKED_COUNT = 16
 #: 64-bit words of a set's bitmap, in which each shingle sets one bit.
 BITMAP_WORDS = 8
+#: Pairs of texts whose shingle sets are held at the same time.
+PAIRS_TOGETHER = 128
 
 
 def _prefix_length(n: int) -> int:
@@ -117,11 +119,13 @@ def shingle_prefixes(documents: DataFrame) -> DataFrame:
 @F.arrow_udf(BooleanType())
 def _reach_threshold(texts: pa.Array, others: pa.Array) -> pa.Array:
     """Whether two texts' sets of shingles have a similarity of 0.8 or more."""
-    sets = [[np.unique(s) for chunk in chunks(side) for s in shingles_per_text(chunk, SHINGLE_WORDS)] for side in (texts, others)]
     linked = []
-    for one, other in zip(*sets, strict=True):
-        shared = len(np.intersect1d(one, other, assume_unique=True))
-        linked.append(100 * shared >= 80 * (len(one) + len(other) - shared))
+    for at in range(0, len(texts), PAIRS_TOGETHER):
+        sides = (side.slice(at, PAIRS_TOGETHER) for side in (texts, others))
+        sets = [[np.unique(s) for chunk in chunks(side) for s in shingles_per_text(chunk, SHINGLE_WORDS)] for side in sides]
+        for one, other in zip(*sets, strict=True):
+            shared = len(np.intersect1d(one, other, assume_unique=True))
+            linked.append(100 * shared >= 80 * (len(one) + len(other) - shared))
     return pa.array(linked, pa.bool_())
 
 
