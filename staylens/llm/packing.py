@@ -27,6 +27,8 @@ from staylens.llm.vectors import Chunk, chunks, word_hashes, words
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: New words encoded in one call, whose results take far more memory than their ids.
+ENCODED_TOGETHER = 1 << 12
 
 
 #: Sets the tokenizer's own tokens apart from equal words in other case.
@@ -75,7 +77,8 @@ class WordTokens:
     def _learn(self, chunk: Chunk, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
         data = chunk.data.tobytes()
         new = [data[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        few = (new[k : k + ENCODED_TOGETHER] for k in range(0, len(new), ENCODED_TOGETHER))
+        encoded = [e.ids for words in few for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         length = np.fromiter(map(len, encoded), np.int64, len(encoded))
         total = int(length.sum())
         if self.used + total > len(self.ids):
