@@ -12,8 +12,10 @@ order puts shingles that many texts use last, so prefixes hold telling ones.
    others are then brought together and their whole sets compared.
 
 Large sets of near copies would give pairs in the square of their number. A first pass therefore
-compares each group only with one leader per shingle, which joins most copies of one text. A second
-pass covers all pairs that are not yet connected, so no link between components is lost.
+compares each group only with one leader per shingle, which joins most copies of one text. The leader
+is the group with the fewest rarer shingles of its own: copies that were changed in different places
+differ less from it than from each other. A second pass covers all pairs that are not yet connected,
+so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -184,7 +186,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     leads = members.where("group = node").select(F.col("node").alias("doc_id"))
     entries = sets.join(leads, "doc_id").select(F.col("doc_id").alias("group"), "n", F.posexplode("prefix").alias("at", "shingle"))
     entries = entries.repartition("shingle")
-    leader = F.min(F.struct("group", "n", "at")).alias("leader")  # all columns, so that both uses share one shuffle
+    leader = F.min(F.struct("at", "group", "n")).alias("leader")  # all columns, so that both uses share one shuffle
     used = entries.groupBy("shingle").agg(F.count("*").alias("groups"), leader).where("groups > 1")
     entries = entries.join(used, "shingle").select("shingle", "group", "n", "at", F.col("leader.group").alias("a"), F.col("leader.n").alias("m"))
     entries = entries.checkpoint()
