@@ -184,11 +184,12 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     groups = classes.groupBy("group_key").agg(F.min("node").alias("group"))
     members = classes.join(groups, "group_key").select("group", "node", "n").checkpoint()
     leads = members.where("group = node").select(F.col("node").alias("doc_id"))
-    entries = sets.join(leads, "doc_id").select(F.col("doc_id").alias("group"), "n", F.posexplode("prefix").alias("at", "shingle"))
+    place = lambda shingle, at: F.struct(at.alias("at"), shingle.alias("shingle"), F.get("prefix", at - 1).alias("before"))
+    entries = sets.join(leads, "doc_id").select(F.col("doc_id").alias("group"), "n", F.inline(F.transform("prefix", place)))
     entries = entries.repartition("shingle")
-    leader = F.min(F.struct("at", "group", "n")).alias("leader")  # all columns, so that both uses share one shuffle
+    leader = F.min(F.struct("at", "group", "n", "before")).alias("leader")  # all columns, so that both uses share one shuffle
     used = entries.groupBy("shingle").agg(F.count("*").alias("groups"), leader).where("groups > 1")
-    entries = entries.join(used, "shingle").select("shingle", "group", "n", "at", F.col("leader.group").alias("a"), F.col("leader.n").alias("m"))
+    entries = entries.join(used, "shingle").select("shingle", "group", "n", "at", "before", F.col("leader.group").alias("a"), F.col("leader.n").alias("m"))
     entries = entries.checkpoint()
 
     # First pass: each group with its shingles' leaders, each class with the first of its group.
@@ -203,14 +204,15 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     labelled = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
     whole = labelled.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     whole = whole.select("group", F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(-1 - F.col("group")).alias("component"))
-    placed = entries.select("shingle", "group", "n", "at", "a").join(whole, "group")
+    placed = entries.select("shingle", "group", "n", "at", "before", "a").join(whole, "group")
     placed = placed.join(whole.select(F.col("group").alias("a"), F.col("component").alias("of_leader")), "a")
-    placed = placed.select("shingle", "group", "n", "at", "component", (F.col("component") != F.col("of_leader")).alias("apart"))
+    placed = placed.select("shingle", "group", "n", "at", "before", "component", (F.col("component") != F.col("of_leader")).alias("apart"))
     placed = placed.checkpoint()
-    some = placed.where("apart").select("shingle", F.col("group").alias("a"), F.col("n").alias("m"), F.col("at").alias("at_a"), F.col("component").alias("other"))
+    some = placed.where("apart").select("shingle", F.col("group").alias("a"), F.col("n").alias("m"), F.col("at").alias("at_a"), F.col("before").alias("before_a"), F.col("component").alias("other"))
     once = ~F.col("apart") | (F.col("a") < F.col("group"))
     reached = _within_reach("n", "at", "m") & _within_reach("m", "at_a", "n")
-    pairs = placed.join(some, "shingle").where((F.col("component") != F.col("other")) & once & reached)
+    first = ~F.coalesce(F.col("before") == F.col("before_a"), F.lit(False))  # else an earlier shingle gives the pair
+    pairs = placed.join(some, "shingle").where((F.col("component") != F.col("other")) & once & reached & first)
     pairs = pairs.select(F.least("a", "group").alias("g"), F.greatest("a", "group").alias("h")).distinct()
     own = labelled.join(whole.where("component < 0"), "group", "left_semi").select(F.col("group").alias("g"), F.col("group").alias("h")).distinct()
     side = lambda g, node: labelled.select(F.col("group").alias(g), F.col("node").alias(node), F.col("component").alias(f"of_{node}"))
