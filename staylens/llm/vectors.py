@@ -17,7 +17,6 @@ CHUNK_BYTES = 1 << 20
 
 _ODD = 0x9E3779B97F4A7C15
 _BASE = 0x2545F4914F6CDD1D
-_MASK = (1 << 64) - 1
 
 
 class Chunk(NamedTuple):
@@ -118,12 +117,16 @@ def word_hashes(chunk: Chunk, spans: Words, lower: bool = True) -> np.ndarray:
 
 
 def shingle_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
-    """A hash of each run of n consecutive word hashes (the caller leaves out runs across texts)."""
+    """A hash of each run of n consecutive word hashes (the caller leaves out runs across texts).
+
+    The places' factors are unrelated numbers: with evenly spaced ones, runs of the same few words in
+    another order often had equal sums.
+    """
     if len(hashes) < n:
         return np.zeros(0, np.uint64)
     total = np.full(len(hashes) - n + 1, n, np.uint64)
-    for i in range(n):
-        total += hashes[i : len(hashes) - n + 1 + i] * np.uint64((_ODD * (2 * i + 1)) & _MASK)
+    for i, factor in enumerate(mixed(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(_ODD)) | np.uint64(1)):
+        total += hashes[i : len(hashes) - n + 1 + i] * factor
     return mixed(total)
 
 

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from staylens.llm import chat, columns, contamination, exact, language, packing, pages, quality, sharding, similar, toxicity
+from staylens.llm import chat, columns, contamination, exact, language, packing, pages, quality, sharding, similar, toxicity, vectors
 
 DOCUMENTS = "doc_id long, text string, hash int, size string"
 ODD = [(900, None), (901, ""), (902, " \n"), (903, "one"), (904, "one"), (905, "é ê " * 4000), (906, "12 34")]
@@ -77,6 +78,13 @@ def test_similar_groups_equal_brute_force(spark, documents):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_runs_of_few_words_in_any_order_are_told_apart():
+    for n in (3, 5):
+        runs = list(product("abc", repeat=n))
+        (chunk,) = vectors.chunks(pa.array([" ".join(run) for run in runs]))
+        assert len(np.unique(np.concatenate(list(vectors.shingles_per_text(chunk, n))))) == len(runs)
+
+
 def test_contamination_finds_reordered_passages(spark):
     vocabulary = _vocabulary(2, "klmnopqrst")
     item = _prose(1, 40, vocabulary).split()
