@@ -8,9 +8,12 @@ order puts shingles that many texts use last, so prefixes hold telling ones.
    groups are joined.
 2. Group pairs come from shared prefix shingles. A shared shingle counts only if enough shingles
    follow it in both sets for the threshold. That shortens the prefixes to a ninth for equal sizes.
-3. Surviving pairs are expanded to classes. Bitmaps of their sets rule out most pairs; the texts of the
+3. Surviving pairs are expanded to classes. Parity bits of their sets rule out most pairs; the texts of the
    others are then brought together and their whole sets compared.
 
+Most prefix shingles belong to one text only. They travel once, with nothing but the text's id and
+their place; all else is attached to the shared ones.
+
 Large sets of near copies would give pairs in the square of their number. A first pass therefore
 compares each group only with one leader per shingle, which joins most copies of one text. The leader
 is the group with the fewest rarer shingles of its own: copies that were changed in different places
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -35,11 +38,10 @@ from staylens.llm.vectors import GramCounts, chunks, shingle_hashes, shingles_pe
 from staylens.sources.sinks import new_work_dir
 
 SHINGLE_WORDS = 5
-#: Frequent shingles that are ordered by their count, at most; all others come first, by hash.
-MOST_RANKED = 1 << 20
-LEAST_RANKED_COUNT = 16
-#: 64-bit words of a set's bitmap, in which each shingle sets one bit.
-BITMAP_WORDS = 8
+#: Repeated shingles that are ordered by their count, at most; all others come first, by hash.
+MOST_RANKED = 1 << 21
+#: Parity bits of a set, at least; larger sets have as many as shingles, rounded up to a power of two.
+LEAST_BITS = 512
 #: Pairs of texts whose shingle sets are held at the same time.
 PAIRS_TOGETHER = 128
 
@@ -64,60 +66,81 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(found[several].view(np.int64)), pa.array(n[several])], ["shingle", "n"])
 
 
-def frequent_shingles(texts: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent shingles of the column ``text``, rarest first, at most ``MOST_RANKED``.
+def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the most frequent shingles of the column ``text`` in order, at most ``MOST_RANKED``, and their ranks.
 
-    Counts leave out what occurs once in a stretch of a task's texts. That can only change the
-    order of shingles, which decides how many pairs are looked at, never which are found.
+    A rank is a rough logarithm of the count. Counts leave out what occurs once in a stretch of a
+    task's texts. That can only change the order of shingles, which decides how many pairs are
+    looked at, never which are found.
     """
     counts = texts.mapInArrow(_frequent, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).checkpoint()
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    rows = counts.where(F.col("n") >= max(LEAST_RANKED_COUNT, total / MOST_RANKED)).toArrow()
-    return rows["shingle"].to_numpy().view(np.uint64)[np.lexsort((rows["shingle"].to_numpy(), rows["n"].to_numpy()))]
+    rank = F.least(F.lit(127), 1 + F.floor(4 * F.log2("n"))).cast("byte").alias("rank")
+    rows = counts.where(F.col("n") >= total / MOST_RANKED).select("shingle", rank).toArrow()
+    found = rows["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(found)
+    return found[order], rows["rank"].to_numpy()[order]
 
 
 def shingle_prefixes(documents: DataFrame) -> DataFrame:
     """``doc_id, n, class_key, group_key, bits, prefix`` for ``documents(doc_id, text)``; n is the set's size."""
-    ranked = frequent_shingles(documents.select("text"))
-    order = np.argsort(ranked)
-    shared = documents.sparkSession.sparkContext.broadcast((ranked[order], order + 1))
+    shared = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents.select("text")))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = shared.value
-        known, rank = np.append(known, np.uint64(2**64 - 1)), np.append(rank, 0)
+        last = max(len(known) - 1, 0)
         for batch in batches:
-            sizes, classes, groups, found = [], [], [], []
-            bits = np.zeros((len(batch), 64 * BITMAP_WORDS), bool)
+            sizes, classes, groups, bits, found = [], [], [], [], []
             for chunk in chunks(batch.column("text")):
                 for shingles in shingles_per_text(chunk, SHINGLE_WORDS):
                     shingles = np.unique(shingles)
-                    at = np.searchsorted(known, shingles)
-                    late = np.where(known[at] == shingles, rank[at], 0)
+                    late = np.zeros(len(shingles), np.int8)
+                    if len(known):
+                        at = np.minimum(np.searchsorted(known, shingles), last)
+                        late = np.where(known[at] == shingles, rank[at], late)
                     prefix = shingles[np.argsort(late, kind="stable")[: _prefix_length(len(shingles))]]
-                    bits[len(sizes), (shingles % np.uint64(64 * BITMAP_WORDS)).astype(np.int64)] = True
+                    bits.append(parity_bits(shingles).tobytes())
                     sizes.append(len(shingles))
                     classes.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                     groups.append(hashlib.blake2b(prefix.tobytes() + b"%d" % len(shingles), digest_size=16).digest())
                     found.append(prefix.view(np.int64))
             ends = np.concatenate(([0], np.cumsum([len(p) for p in found]))).astype(np.int32)
-            bitmaps = np.packbits(bits).view(np.int64)
-            each = np.arange(0, len(bitmaps) + 1, BITMAP_WORDS, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(sizes, pa.int64()),
                     pa.array(classes, pa.binary()),
                     pa.array(groups, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(each), pa.array(bitmaps)),
+                    pa.array(bits, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found) if found else [], pa.int64())),
                 ],
                 ["doc_id", "n", "class_key", "group_key", "bits", "prefix"],
             )
 
-    columns = "doc_id long, n long, class_key binary, group_key binary, bits array<long>, prefix array<long>"
+    columns = "doc_id long, n long, class_key binary, group_key binary, bits binary, prefix array<long>"
     return documents.select("doc_id", "text").mapInArrow(prefixes, columns)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For each remainder of the hashes whether an odd number of shingles has it, packed into bytes."""
+    size = max(LEAST_BITS, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else LEAST_BITS
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(bool))
+
+
+def least_difference(bits: bytes, other: bytes) -> int:
+    """How many shingles two sets do not share, at least: one for each remainder whose parities differ."""
+    small, large = sorted((np.frombuffer(bits, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(large.reshape(-1, len(small)), axis=0) ^ small).sum())
+
+
+@F.arrow_udf(BooleanType())
+def _may_reach_threshold(bits: pa.Array, others: pa.Array, total: pa.Array) -> pa.Array:
+    """Whether the parity bits leave a similarity of 0.8 within reach; linked sets differ in a ninth of both sizes at most."""
+    rows = zip(bits.to_pylist(), others.to_pylist(), total.to_pylist(), strict=True)
+    return pa.array([9 * least_difference(one, other) <= n for one, other, n in rows], pa.bool_())
+
+
 @F.arrow_udf(BooleanType())
 def _reach_threshold(texts: pa.Array, others: pa.Array) -> pa.Array:
     """Whether two texts' sets of shingles have a similarity of 0.8 or more."""
@@ -131,26 +154,25 @@ def _reach_threshold(texts: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(linked, pa.bool_())
 
 
-def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose bitmaps leave the threshold within reach.
-
-    Each bit that only one set has stands for at least one shingle that the other lacks.
-    """
-    side = lambda k: sets.select(F.col("doc_id").alias(k), F.col("n").alias(f"n_{k}"), F.col("bits").alias(f"bits_{k}"))
-    both = join_spread(pairs.checkpoint().join(side("b"), "b"), side("a"), ["a"], "b")
+def _of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows whose doc_id is in one of the pairs."""
+    needed = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
+    return rows.join(if_small(needed), "doc_id", "left_semi")
 
-    def most_shared(k: str, other: str) -> F.Column:
-        alone = [F.bit_count(F.col(f"bits_{k}")[i].bitwiseAND(F.bitwise_not(F.col(f"bits_{other}")[i]))) for i in range(BITMAP_WORDS)]
-        return F.col(f"n_{k}") - sum(alone)
 
-    return both.where(9 * F.least(most_shared("a", "b"), most_shared("b", "a")) >= 4 * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose parity bits leave the threshold within reach."""
+    pairs = pairs.checkpoint()
+    sets = _of_pairs(sets, pairs)
+    side = lambda k: sets.select(F.col("doc_id").alias(k), F.col("n").alias(f"n_{k}"), F.col("bits").alias(f"bits_{k}"))
+    both = join_spread(pairs.join(side("b"), "b"), side("a"), ["a"], "b")
+    return both.where(_may_reach_threshold("bits_a", "bits_b", F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of documents whose whole shingle sets reach the threshold."""
     pairs = _alike(pairs, sets).checkpoint()
-    needed = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
-    texts = documents.join(if_small(needed), "doc_id", "left_semi")
+    texts = _of_pairs(documents, pairs)
     side = lambda k: texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}"))
     both = join_spread(pairs, side("a"), ["a"], "b").join(side("b"), "b")
     return both.where(_reach_threshold("text_a", "text_b")).select("a", "b")
@@ -174,8 +196,9 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     spark: SparkSession = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     work = new_work_dir(spark, "shingles")
-    shingle_prefixes(documents).write.parquet(f"{work}/prefixes")
-    sets = spark.read.parquet(f"{work}/prefixes")
+    prefixes = shingle_prefixes(documents)  # worked out twice: stored prefixes would take a third of the texts' space
+    prefixes.drop("prefix").write.parquet(f"{work}/sets")
+    sets = spark.read.parquet(f"{work}/sets")
     filled = sets.where("n > 0").select("doc_id", "n", "class_key", "group_key")
 
     # A class or group is named after its smallest doc_id.
@@ -183,19 +206,18 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     classes = classes.checkpoint()
     groups = classes.groupBy("group_key").agg(F.min("node").alias("group"))
     members = classes.join(groups, "group_key").select("group", "node", "n").checkpoint()
-    leads = members.where("group = node").select(F.col("node").alias("doc_id"))
-    place = lambda shingle, at: F.struct(at.alias("at"), shingle.alias("shingle"), F.get("prefix", at - 1).alias("before"))
-    entries = sets.join(leads, "doc_id").select(F.col("doc_id").alias("group"), "n", F.inline(F.transform("prefix", place)))
-    entries = entries.repartition("shingle")
-    leader = F.min(F.struct("at", "group", "n", "before")).alias("leader")  # all columns, so that both uses share one shuffle
-    used = entries.groupBy("shingle").agg(F.count("*").alias("groups"), leader).where("groups > 1")
-    entries = entries.join(used, "shingle").select("shingle", "group", "n", "at", "before", F.col("leader.group").alias("a"), F.col("leader.n").alias("m"))
-    entries = entries.checkpoint()
+    leads = members.where("group = node").select("group", "n")
+    places = prefixes.where("doc_id is not null").select(F.col("doc_id").alias("group"), F.posexplode("prefix").alias("at", "shingle"))
+    places = places.where("shingle is not null").select("group", "shingle", "at").repartition("shingle")
+    leader = F.min(F.struct("at", "group")).alias("leader")  # all columns and the same rows, so that both uses share one shuffle
+    used = places.groupBy("shingle").agg(F.count("*").alias("texts"), leader).where("texts > 1")
+    entries = places.join(used, "shingle").select("shingle", "group", "at", F.col("leader.group").alias("a"))
+    entries = entries.join(leads, "group").checkpoint()  # without the other texts of a group
 
     # First pass: each group with its shingles' leaders, each class with the first of its group.
-    near = F.col("n").between(F.col("m") * 0.8 - 1e-6, F.col("m") * 1.25 + 1e-6)
-    stars = entries.where((F.col("group") != F.col("a")) & near).groupBy("a", F.col("group").alias("b"), "n", "m")
-    stars = stars.agg(F.count("*").alias("shared")).where(F.col("shared") * 20 >= F.col("n"))
+    stars = entries.where(F.col("group") != F.col("a")).groupBy("a", F.col("group").alias("b"), "n").agg(F.count("*").alias("shared"))
+    stars = stars.where(F.col("shared") * 20 >= F.col("n")).join(leads.select(F.col("group").alias("a"), F.col("n").alias("m")), "a")
+    stars = stars.where(F.col("n").between(F.col("m") * 0.8 - 1e-6, F.col("m") * 1.25 + 1e-6))
     inside = members.where("group <> node").select(F.col("group").alias("a"), F.col("node").alias("b"))
     links = _linked(stars.select("a", "b").unionAll(inside), sets, documents).checkpoint()
     found = components(links)
@@ -204,10 +226,12 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     labelled = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
     whole = labelled.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     whole = whole.select("group", F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(-1 - F.col("group")).alias("component"))
-    placed = entries.select("shingle", "group", "n", "at", "before", "a").join(whole, "group")
-    placed = placed.join(whole.select(F.col("group").alias("a"), F.col("component").alias("of_leader")), "a")
-    placed = placed.select("shingle", "group", "n", "at", "before", "component", (F.col("component") != F.col("of_leader")).alias("apart"))
-    placed = placed.checkpoint()
+    earlier = F.lag("shingle").over(Window.partitionBy("group").orderBy("at")).alias("before")
+    placed = entries.join(whole, "group").select("shingle", "group", "n", "at", "component", earlier).checkpoint()
+    several = placed.groupBy("shingle").agg(
+        F.min_by("component", F.struct("at", "group")).alias("of_leader"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    placed = placed.join(several.where("low < high"), "shingle").withColumn("apart", F.col("component") != F.col("of_leader"))
     some = placed.where("apart").select("shingle", F.col("group").alias("a"), F.col("n").alias("m"), F.col("at").alias("at_a"), F.col("before").alias("before_a"), F.col("component").alias("other"))
     once = ~F.col("apart") | (F.col("a") < F.col("group"))
     reached = _within_reach("n", "at", "m") & _within_reach("m", "at_a", "n")

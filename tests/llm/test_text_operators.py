@@ -78,6 +78,29 @@ def test_similar_groups_equal_brute_force(spark, documents):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_parity_bits_never_exceed_the_true_difference():
+    chosen = np.random.default_rng(5)
+    for n in (1, 400, 600, 5000):  # the second set may have twice as many bits
+        one = np.unique(chosen.integers(0, 2**63, n).astype(np.uint64))
+        for kept in (n, n - n // 10, n // 2, 0):
+            other = np.unique(np.concatenate((one[:kept], chosen.integers(0, 2**63, n // 8 + n - kept).astype(np.uint64))))
+            least = similar.least_difference(similar.parity_bits(one).tobytes(), similar.parity_bits(other).tobytes())
+            assert least <= len(np.setxor1d(one, other))
+            assert 9 * least > len(one) + len(other) or kept > n // 2 or n == 1  # texts half alike are told apart, long ones too
+
+
+def test_texts_take_little_room_while_they_are_compared(spark, tmp_path):
+    words = [f"w{i}" for i in range(500)]
+    rows = [(i, _prose(i, 400, words)) for i in range(1500)]
+    table = _table(spark, rows).repartition(4)
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert similar.similar_groups(table).where("doc_id = component_id").count() == len(rows)
+    spark.sparkContext.setCheckpointDir(before)
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file())
+    assert stored < 0.3 * sum(len(text) for _, text in rows)
+
+
 def test_runs_of_few_words_in_any_order_are_told_apart():
     for n in (3, 5):
         runs = list(product("abc", repeat=n))
