@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.columns import join_spread, text_or_empty
+from staylens.llm.columns import if_small, join_spread, text_or_empty
 from staylens.sources.sinks import new_work_dir
 
 #: Chains a bucket of the index may hold before it splits.
@@ -81,14 +81,13 @@ def exact_groups(documents: DataFrame, hash_of: Column | None = None, bucket_row
         work = new_work_dir(spark, "text-index")
         index = build_index(rest.select("doc_id", *chain), f"{work}/chains", bucket_rows)
         shared_text = F.when(F.col("size") > 1, F.col("text")).alias("text")
-        members = rest.join(index.drop("bucket"), chain).select(
-            "doc_id", *chain, "head", "size", F.sha2("text", 256).alias("text_sha256"), shared_text
-        )
-        members.write.parquet(f"{work}/members")
-        members = spark.read.parquet(f"{work}/members")
-        groups.append(members.where("size = 1").select(*result))
+        hashed = rest.select("doc_id", *chain, F.sha2("text", 256).alias("text_sha256"))
+        groups.append(hashed.join(index.where("size = 1"), chain).select(*result))
 
-        several = members.where("size > 1")
+        # Only texts that share their hash and length with others are moved or stored.
+        shared = rest.join(if_small(index.where("size > 1").drop("bucket")), chain)
+        shared.withColumn("text_sha256", F.sha2("text", 256)).write.parquet(f"{work}/members")
+        several = spark.read.parquet(f"{work}/members")
         heads = several.where("doc_id = head").groupBy(*chain).agg(F.max("text").alias("head_text"))
         differs = F.col("text") != F.col("head_text")
         compared = join_spread(several, heads, chain, "doc_id").select(

@@ -59,6 +59,16 @@ def test_exact_groups_with_and_without_collisions(spark, documents):
         assert all(r["kept"] == (r["doc_id"] == r["keep_id"]) for r in found) and len(found) == len(documents)
 
 
+def test_only_texts_that_may_be_copies_are_stored(spark, documents, tmp_path):
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    exact.exact_groups(_table(spark, documents)).count()
+    spark.sparkContext.setCheckpointDir(before)
+    (members,) = tmp_path.rglob("members")
+    texts = [text or "" for _, text in documents]
+    assert spark.read.parquet(str(members)).count() == sum(texts.count(text) > 1 for text in texts) < len(texts)
+
+
 def test_overfull_buckets_split(spark):
     buckets = exact.split_overfull({0: 5, 1: 5, 8: 1}, bucket_rows=5, most_depth=4)
     assert buckets == [(0, 4), (1, 4), (1, 3), (1, 2), (1, 1)]
