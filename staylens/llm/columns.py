@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: A side of a join is broadcast only when it is counted to have at most so many (narrow) rows.
@@ -29,6 +30,16 @@ def held_out_by(remainder: int, parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == remainder
 
 
+def small_table(spark: SparkSession, rows: list[tuple], columns: dict[str, pa.DataType]) -> DataFrame:
+    """A table of a few rows that the driver holds.
+
+    They go to Spark as Arrow data. Plain Python rows would start further Python processes on every
+    executor, which keep their memory while later steps run.
+    """
+    values = list(zip(*rows, strict=True)) or [()] * len(columns)
+    return spark.createDataFrame(pa.table({c: pa.array(v, t) for (c, t), v in zip(columns.items(), values, strict=True)}))
+
+
 def if_small(narrow: DataFrame) -> DataFrame:
     """A table of ids for a join: broadcast when counted small enough, else left to a shuffle join."""
     return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow

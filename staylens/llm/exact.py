@@ -14,10 +14,11 @@ from __future__ import annotations
 from bisect import bisect_right
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.columns import if_small, join_spread, text_or_empty
+from staylens.llm.columns import if_small, join_spread, small_table, text_or_empty
 from staylens.sources.sinks import new_work_dir
 
 #: Chains a bucket of the index may hold before it splits.
@@ -56,7 +57,7 @@ def build_index(entries: DataFrame, path: str, bucket_rows: int = BUCKET_ROWS) -
     buckets = split_overfull(counts, bucket_rows)
     starts = [prefix << (MOST_DEPTH - depth) for prefix, depth in buckets]
     owners = [(prefix, bisect_right(starts, prefix) - 1) for prefix in counts]
-    directory = spark.createDataFrame(owners, "_prefix long, bucket int")  # at most 2**MOST_DEPTH rows
+    directory = small_table(spark, owners, {"_prefix": pa.int64(), "bucket": pa.int32()})  # at most 2**MOST_DEPTH rows
     placed = chains.withColumn("_prefix", prefix).join(F.broadcast(directory), "_prefix").drop("_prefix")
     placed.repartitionByRange(len(buckets), "bucket").sortWithinPartitions("bucket", "hash").write.parquet(path)
     return spark.read.parquet(path)

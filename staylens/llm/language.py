@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.columns import has_letter, held_out_by, padded_lower
+from staylens.llm.columns import has_letter, held_out_by, padded_lower, small_table
 from staylens.llm.vectors import Chunk, GramCounts, byte_grams, chunks, letters, mixed, sums_per_text
 
 GRAM_BYTES = 4
@@ -89,9 +89,8 @@ def train_language_filters(labelled: DataFrame) -> LanguageFilters:
     size = 1 << SLOT_BITS
     masks = [np.zeros(size, np.uint64) for _ in range(max(1, -(-len(languages) // 64)))]
     if languages:
-        known = spark.createDataFrame(
-            [(row["lang"], i, float(row["total"])) for i, row in enumerate(totals)], "lang string, i int, total double"
-        )
+        numbers = [(row["lang"], i, float(row["total"])) for i, row in enumerate(totals)]
+        known = small_table(spark, numbers, {"lang": pa.string(), "i": pa.int32(), "total": pa.float64()})
         rates = counts.join(F.broadcast(known), "lang").select("code", "i", (F.col("n") / F.col("total")).alias("rate"))
         top = rates.groupBy("code").agg(F.max("rate").alias("top"), F.collect_list(F.struct("i", "rate")).alias("uses"))
         owned = top.select("code", "top", F.explode("uses").alias("use")).where(F.col("use.rate") >= OWN_SHARE * F.col("top"))

@@ -12,8 +12,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text handled at a time; a longer text forms a chunk of its own.
-CHUNK_BYTES = 1 << 20
+#: Bytes of text handled at a time; a longer text forms a chunk of its own. Arrays made on the way take
+#: some thirty times as much, and a Python worker keeps that memory.
+CHUNK_BYTES = 1 << 18
 
 _ODD = 0x9E3779B97F4A7C15
 _BASE = 0x2545F4914F6CDD1D

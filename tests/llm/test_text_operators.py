@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from itertools import combinations, product
 
 import numpy as np
@@ -118,6 +119,23 @@ def test_runs_of_few_words_in_any_order_are_told_apart():
         assert len(np.unique(np.concatenate(list(vectors.shingles_per_text(chunk, n))))) == len(runs)
 
 
+def test_texts_are_hashed_in_little_memory():
+    texts = pa.array([_prose(i, 400, _vocabulary(1, "abcdefghij")) for i in range(1500)])
+    tracemalloc.start()
+    for chunk in vectors.chunks(texts):
+        vectors.word_hashes(chunk, vectors.words(chunk))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 20e6
+
+
+def test_small_tables_need_no_python_process_on_executors(spark):
+    table = columns.small_table(spark, [("a", 1), (None, 2)], {"name": pa.string(), "n": pa.int32()})
+    assert table.dtypes == [("name", "string"), ("n", "int")] and sorted(r["n"] for r in table.collect()) == [1, 2]
+    assert "ExistingRDD" not in table._jdf.queryExecution().toString()
+    assert columns.small_table(spark, [], {"n": pa.int32()}).collect() == []
+
+
 def test_contamination_finds_reordered_passages(spark):
     vocabulary = _vocabulary(2, "klmnopqrst")
     item = _prose(1, 40, vocabulary).split()
