@@ -25,7 +25,7 @@ from staylens.functions.stays import is_warm
 from staylens.operators import quality, records, report, stays
 from staylens.operators.quality import utc_date
 from staylens.plans import merges
-from staylens.plans.upsert import hash_bucket, overwrite_batch, read_latest_table, upsert_latest
+from staylens.plans.upsert import hash_bucket, read_latest_table, upsert_latest
 from staylens.sources.bookings import BOOKING_COLUMNS, csv_read_options
 from staylens.sources.sinks import shared_checkpoint_dir
 
@@ -105,9 +105,7 @@ def weather_daily(
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
         merges.merge_weather_messages(batch.sparkSession, batch, table_path, quarantine_path, epoch)
-        batch.unpersist()
 
     return _start(messages, checkpoint, handle, trigger=trigger)
 
@@ -261,36 +259,20 @@ def on_time_weather(
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        overwrite_batch(
-            quality.rejected_messages(batch, "weather_topic", quality.weather_reject_reason()),
-            quarantine_path,
-            epoch,
+        merges.merge_weather_messages(
+            batch.sparkSession, batch, table_path, quarantine_path, epoch, allowance_days=allowance_days
         )
-        parsed = records.accepted(records.parse_weather(batch, keep=["timestamp"]))
-        on_time = parsed.where(
-            F.datediff(utc_date("timestamp"), lenient_date("wthr_date")) <= allowance_days
-        )
-        upsert_latest(
-            batch.sparkSession,
-            table_path,
-            on_time,
-            keys=["hotel_id", "wthr_date"],
-            values=["avg_tmp"],
-            order=["partition", "offset"],
-            bucket=merges.weather_bucket(),
-        )
-        batch.unpersist()
 
     return _start(messages, checkpoint, handle, trigger=trigger)
 
 
 def weekly_warm_days(weather: DataFrame) -> DataFrame:
     """Warm hotel-days per ISO week (Monday start) of a daily weather table."""
-    day = lenient_date("wthr_date")
+    # The day is worked out once per row, not again in the filter.
+    dated = records.evaluate_once(weather, [lenient_date("wthr_date").alias("day"), F.col("avg_tmp").alias("avg_tmp")])
     return (
-        weather.where(day.isNotNull())
-        .groupBy(F.date_trunc("week", day).cast("date").alias("week_start"))
+        dated.where(F.col("day").isNotNull())
+        .groupBy(F.trunc("day", "week").alias("week_start"))
         .agg(
             F.count(F.lit(1)).alias("hotel_days"),
             F.count_if(is_warm("avg_tmp")).alias("warm_hotel_days"),

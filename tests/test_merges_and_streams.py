@@ -62,6 +62,23 @@ def test_weather_merge_keeps_latest_position(spark, workdir):
     assert spark_rows(merges.weather_table(spark, table)) == expected
 
 
+def test_weather_merge_reads_its_batch_once(spark, workdir):
+    rows = [(0, 1, "1,2016-01-10,5"), (0, 2, "1,2016-01-11,bad"), (0, 3, "1,2016-01-10,6"), (0, 4, None)]
+    t = topic(spark, rows)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    merges.merge_weather_messages(spark, t.mapInArrow(counted, t.schema), f"{workdir}/t", f"{workdir}/q", 1)
+    assert read.value == len(rows)
+    assert [tuple(r) for r in merges.weather_table(spark, f"{workdir}/t").collect()] == [(1, "2016-01-10", 6.0, 0, 3)]
+    rejected = spark.read.parquet(f"{workdir}/q").select("offset", "record").collect()
+    assert sorted(map(tuple, rejected)) == [(2, "1,2016-01-11,bad"), (4, None)]
+
+
 def _write_files(spark, rows, folder, name):
     topic(spark, rows).coalesce(1).write.parquet(f"{folder}/{name}")
 

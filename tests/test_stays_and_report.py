@@ -58,6 +58,23 @@ def test_lenient_dates_roll_forward(spark):
     ]
 
 
+def test_days_of_ten_characters(spark):
+    days = {
+        "2016-02-29": "2016-02-29",
+        "2016-02-30": "2016-03-01",
+        "2016-01-5 ": "2016-01-05",
+        " 2016-1-05": "2016-01-05",
+        "0001-01-01": "0001-01-01",
+        "0000-01-01": None,
+        "+2016-1-05": None,
+        "12016-1-05": None,
+        "2016-01   ": None,
+    }
+    df = spark.createDataFrame([(d,) for d in days], "d string")
+    got = df.select("d", lenient_date("d").cast("string")).collect()
+    assert dict(map(tuple, got)) == days
+
+
 @pytest.mark.parametrize(
     "messages, kept",
     [
