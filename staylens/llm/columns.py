@@ -2,12 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: A side of a join is broadcast only when it is counted to have at most so many (narrow) rows.
 BROADCAST_ROWS = 1_000_000
+#: Texts that an executor and a Python worker hand over at once, at most, while an operator runs its steps.
+TEXTS_AT_ONCE = 1000
+
+
+def few_texts_at_once[**P, R](operator: Callable[P, R]) -> Callable[P, R]:
+    """An operator on a table of texts whose own Spark jobs pass at most ``TEXTS_AT_ONCE`` rows to Python at once.
+
+    Both sides hold such a batch in memory outside the heap and keep that memory for later steps. The
+    session's setting is lowered only while the operator is called; the result, run later, follows the session.
+    """
+
+    @wraps(operator)
+    def limited(documents: DataFrame, *args: P.args, **kwargs: P.kwargs) -> R:
+        conf, name = documents.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+        before = conf.get(name)
+        if not 0 < int(before) <= TEXTS_AT_ONCE:
+            conf.set(name, str(TEXTS_AT_ONCE))
+        try:
+            return operator(documents, *args, **kwargs)
+        finally:
+            conf.set(name, before)
+
+    return limited
 
 
 def text_or_empty(name: str = "text") -> Column:

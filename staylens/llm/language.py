@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.columns import has_letter, held_out_by, padded_lower, small_table
+from staylens.llm.columns import few_texts_at_once, has_letter, held_out_by, padded_lower, small_table
 from staylens.llm.vectors import Chunk, GramCounts, byte_grams, chunks, letters, mixed, sums_per_text
 
 GRAM_BYTES = 4
@@ -56,11 +56,11 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 codes, valid = byte_grams(letters(chunk.data), chunk.offsets, GRAM_BYTES)
                 counts.setdefault(lang, GramCounts()).add(codes[valid])
     for lang, found in counts.items():
-        codes, n = found.merged()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(codes), pa.string()), pa.array(codes.astype(np.int64)), pa.array(n)],
-            names=["lang", "code", "n"],
-        )
+        for codes, n in found.ranges():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(codes), pa.string()), pa.array(codes.astype(np.int64)), pa.array(n)],
+                names=["lang", "code", "n"],
+            )
 
 
 def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,6 +73,7 @@ def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+@few_texts_at_once
 def train_language_filters(labelled: DataFrame) -> LanguageFilters:
     """Filters of every language in ``labelled(text, lang)``; rows without a language are left out."""
     spark = labelled.sparkSession

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from staylens.llm.columns import numbered, text_or_empty
+from staylens.llm.columns import few_texts_at_once, numbered, text_or_empty
 from staylens.llm.vectors import Chunk, chunks, word_hashes, words
 
 SEQUENCE_TOKENS = 4096
@@ -251,6 +251,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     return pieces.withColumn("_place", place("length", "_number")).select("*", "_place.*").drop("_place", "_number")
 
 
+@few_texts_at_once
 def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """The place of every piece of ``documents`` in a training sequence, with a checksum of its ids."""
     pieces = token_pieces(documents, tokenizer_path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

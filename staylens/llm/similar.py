@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from staylens.llm.columns import if_small, join_spread, text_or_empty
+from staylens.llm.columns import few_texts_at_once, if_small, join_spread, text_or_empty
 from staylens.llm.components import components
 from staylens.llm.vectors import GramCounts, chunks, shingle_hashes, shingles_per_text, word_hashes, words
 from staylens.sources.sinks import new_work_dir
@@ -61,9 +61,8 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for back in range(1, SHINGLE_WORDS):
                 inside[np.maximum(spans.first[1:] - back, 0)] = False
             counts.add(runs[inside[: len(runs)]])
-    found, n = counts.merged()
-    several = n > 1
-    yield pa.RecordBatch.from_arrays([pa.array(found[several].view(np.int64)), pa.array(n[several])], ["shingle", "n"])
+    for found, n in counts.ranges(least=2):
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["shingle", "n"])
 
 
 def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -186,6 +185,7 @@ def _within_reach(n: str, at: str, m: str) -> F.Column:
     return 9 * (F.col(n) - F.col(at)) >= 4 * (F.col(n) + F.col(m))
 
 
+@few_texts_at_once
 def similar_groups(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``documents(doc_id, text)``.
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 #: Bytes of text handled at a time; a longer text forms a chunk of its own. Arrays made on the way take
 #: some thirty times as much, and a Python worker keeps that memory.
 CHUNK_BYTES = 1 << 18
+#: Counted codes that are merged at a time, as merging takes several times their memory.
+MERGED_TOGETHER = 1 << 16
 
 _ODD = 0x9E3779B97F4A7C15
 _BASE = 0x2545F4914F6CDD1D
@@ -195,16 +197,28 @@ class GramCounts:
         self.parts.append((found, counts.astype(np.int64)))
         self.held += len(found)
         if self.held > self.merge_at:
-            found, counts = self.merged()
-            if self.drop_single:
-                found, counts = found[counts > 1], counts[counts > 1]
+            found, counts = self.merged(2 if self.drop_single else 1)
             self.parts, self.held = [(found, counts)], len(found)
             self.merge_at = max(self.merge_at, 2 * self.held)
 
-    def merged(self) -> tuple[np.ndarray, np.ndarray]:
-        if not self.parts:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        codes = np.concatenate([c for c, _ in self.parts])
-        found, where = np.unique(codes, return_inverse=True)
-        counts = np.bincount(where, np.concatenate([n for _, n in self.parts]), len(found))
-        return found, counts.astype(np.int64)
+    def merged(self, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        codes, counts = zip((np.zeros(0, np.uint64), np.zeros(0, np.int64)), *self.ranges(least), strict=True)
+        return np.concatenate(codes), np.concatenate(counts)
+
+    def ranges(self, least: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The codes counted at least so often, in order, and their counts, for one range of codes after another.
+
+        A range has about ``MERGED_TOGETHER`` of the codes held.
+        """
+        if not self.held:
+            return
+        largest = max((codes for codes, _ in self.parts), key=len)
+        n = min(-(-self.held // MERGED_TOGETHER), len(largest))
+        edges = largest[np.arange(1, n) * len(largest) // n]
+        cuts = [[0, *np.searchsorted(codes, edges).tolist(), len(codes)] for codes, _ in self.parts]
+        for i in range(n):
+            codes = np.concatenate([c[cut[i] : cut[i + 1]] for (c, _), cut in zip(self.parts, cuts, strict=True)])
+            counts = np.concatenate([k[cut[i] : cut[i + 1]] for (_, k), cut in zip(self.parts, cuts, strict=True)])
+            found, where = np.unique(codes, return_inverse=True)
+            counts = np.bincount(where, counts, len(found)).astype(np.int64)
+            yield found[counts >= least], counts[counts >= least]

@@ -129,6 +129,43 @@ def test_texts_are_hashed_in_little_memory():
     assert most < 20e6
 
 
+def test_shingles_are_counted_in_little_memory():
+    codes = np.random.default_rng(1).integers(0, 1 << 63, (60, 40_000)).astype(np.uint64)
+    counts = vectors.GramCounts(drop_single=True)
+    tracemalloc.start()
+    for some in codes:
+        counts.add(some)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 40e6
+
+
+def test_codes_counted_range_by_range_are_whole():
+    for span in (1, 3, 1000, 1 << 62):
+        codes = np.random.default_rng(span).integers(0, span, (30, 9000)).astype(np.uint64)
+        counts = vectors.GramCounts(merge_at=1 << 16)
+        for some in codes:
+            counts.add(some)
+        found, n = np.unique(codes, return_counts=True)
+        assert np.array_equal(counts.merged()[0], found) and np.array_equal(counts.merged()[1], n)
+        assert sum(len(some) for some, _ in counts.ranges(least=2)) == (n > 1).sum()
+    assert len(vectors.GramCounts().merged()[0]) == 0
+
+
+def test_operators_hand_few_texts_over_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)])], ["n"])
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    most = columns.few_texts_at_once(lambda rows: max(r["n"] for r in rows.mapInArrow(sizes, "n long").collect()))
+    assert most(spark.range(0, 5000, 1, 1)) == columns.TEXTS_AT_ONCE
+    with pytest.raises(ZeroDivisionError):
+        columns.few_texts_at_once(lambda rows: 1 / 0)(spark.range(1))
+    assert spark.conf.get(setting) == before
+
+
 def test_small_tables_need_no_python_process_on_executors(spark):
     table = columns.small_table(spark, [("a", 1), (None, 2)], {"name": pa.string(), "n": pa.int32()})
     assert table.dtypes == [("name", "string"), ("n", "int")] and sorted(r["n"] for r in table.collect()) == [1, 2]
